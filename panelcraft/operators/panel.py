@@ -1,7 +1,8 @@
 """Dense month x shop x item panel and its time-series features.
 
 Layout decision: after the raw daily rows are pre-aggregated to one row per
-(period, shop, item), everything is hash-partitioned by ``item_id`` exactly once.
+(period, shop, item) and checkpointed, everything is hash-partitioned by
+``item_id`` exactly once.
 Every later step is keyed by a superset of ``item_id`` -- the grid join (with a
 broadcast shop side), the zero-filling union, the pair lags (shop, item), the
 item-level group means (period, item, ...) and the trend baselines (item) -- so
@@ -152,11 +153,17 @@ class SalesPanel:
     # ---- base tables -------------------------------------------------
     @property
     def totals(self) -> DataFrame:
-        """Pair-period totals, hash-partitioned by item and checkpointed."""
+        """Pair-period totals, hash-partitioned by item.
+
+        The totals are checkpointed (a lost executor then re-reads them instead
+        of rescanning the raw feed) and re-hashed by item on read: a
+        materialised table does not report its partitioning to the planner, so
+        the single repartition here is what every later step builds on.  All
+        uses share one plan, so Spark reuses that exchange.
+        """
         if self._totals is None:
-            by_item = pair_period_totals(self.t.daily).repartition(self.n, ITEM)
-            self._totals = materialize(by_item)
-        return self._totals
+            self._totals = materialize(pair_period_totals(self.t.daily))
+        return self._totals.repartition(self.n, ITEM)
 
     def grid(self) -> DataFrame:
         """(period, shop, item) for every shop and item active in the same period."""
@@ -186,7 +193,11 @@ class SalesPanel:
 
     @property
     def panel(self) -> DataFrame:
-        """Dense panel plus one horizon row per request (count 0), checkpointed.
+        """Dense panel plus one horizon row per request (count 0).
+
+        Kept lazy on purpose: it is the largest intermediate, and inside one plan
+        it stays hash-partitioned by item, so every feature window runs without
+        another shuffle.
 
         Columns: keys, item_cnt_month, ID (NULL on history rows), cnt_raw,
         price_sum, price_n.
@@ -205,7 +216,7 @@ class SalesPanel:
                 F.lit(None).cast("double").alias("price_sum"),
                 F.lit(0).cast("long").alias("price_n"),
             )
-            self._panel = materialize(history.unionByName(future))
+            self._panel = history.unionByName(future)
         return self._panel
 
     # ---- dimensions --------------------------------------------------
