@@ -244,33 +244,56 @@ class SalesPanel:
         """Attach the unlagged mean count per (period, group) as ``_m_<stem>``.
 
         Groups containing the item are evaluated as windows inside the item
-        partitioning; the others are aggregated, size-checked and broadcast.
-        A row with a NULL group value gets NULL.
+        partitioning.  All other groupings are computed together in a single
+        aggregation (each row is exploded once per grouping), checkpointed,
+        size-checked once and broadcast back.  A NULL group value forms no group
+        and its rows get NULL.
         """
         window_cols: list[Column] = []
+        small = []
         for stem in stems:
             keys = GROUP_MEANS[stem]
             if stem == "date_shopitem":
                 window_cols.append(F.col(TARGET).alias(f"_m_{stem}"))
             elif ITEM in keys:
-                not_null = None
-                for k in keys:
-                    cond = F.col(k).isNotNull()
-                    not_null = cond if not_null is None else (not_null & cond)
                 mean = F.avg(TARGET).over(Window.partitionBy(PERIOD, *keys))
-                window_cols.append(F.when(not_null, mean).alias(f"_m_{stem}"))
+                window_cols.append(F.when(_all_present(keys), mean).alias(f"_m_{stem}"))
             else:
-                agg = df.select(PERIOD, *keys, TARGET)
-                for k in keys:
-                    agg = agg.where(F.col(k).isNotNull())
-                agg = agg.groupBy(PERIOD, *keys).agg(F.avg(TARGET).alias(f"_m_{stem}"))
-                if row_count_at_most(agg, self.max_broadcast_rows):
-                    agg = F.broadcast(agg)
-                df = df.join(agg, [PERIOD, *keys], "left")
+                small.append(stem)
+        if small:
+            means = self._small_group_means(df, small)
+            for stem in small:
+                keys = list(GROUP_MEANS[stem])
+                part = means.where(F.col("_stem") == stem).select(
+                    PERIOD, *[F.col(f"_k_{k}").alias(k) for k in keys], F.col("_mean").alias(f"_m_{stem}")
+                )
+                df = df.join(part, [PERIOD, *keys], "left")
         if window_cols:
             df = df.select("*", *window_cols)
         return df
 
+    def _small_group_means(self, df: DataFrame, stems: list[str]) -> DataFrame:
+        key_cols = sorted({k for stem in stems for k in GROUP_MEANS[stem]})
+        types = dict(df.select(*key_cols).dtypes)
+        entries = []
+        for stem in stems:
+            keys = GROUP_MEANS[stem]
+            fields = [F.lit(stem).alias("_stem")] + [
+                (F.col(k) if k in keys else F.lit(None).cast(types[k])).alias(f"_k_{k}") for k in key_cols
+            ]
+            entries.append(F.when(_all_present(keys), F.struct(*fields)))
+        exploded = df.select(PERIOD, TARGET, F.explode(F.array(*entries)).alias("_g")).where(F.col("_g").isNotNull())
+        means = exploded.groupBy(PERIOD, "_g").agg(F.avg(TARGET).alias("_mean")).select(PERIOD, "_g.*", "_mean")
+        means = materialize(means)
+        return F.broadcast(means) if row_count_at_most(means, self.max_broadcast_rows) else means
+
+
+def _all_present(keys) -> Column:
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & F.col(k).isNotNull()
+    return cond
+
 
 # ---- feature expressions (all evaluated over the item-partitioned panel) ----
 
