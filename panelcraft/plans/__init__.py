@@ -1,12 +1,2 @@
 """End-to-end jobs composed from the operators."""
 
-from __future__ import annotations
-
-from pathlib import Path
-
-_HERE = Path(__file__).parent
-
-
-def reference_sql(name: str) -> str:
-    """Text of the DuckDB statement stored beside the jobs as ``<name>.sql``."""
-    return (_HERE / f"{name}.sql").read_text(encoding="utf-8")

@@ -362,7 +362,7 @@ ATTR_CTE = """
 
 
 def group_means_sql(stems: list[str]) -> str:
-    """Reference statement for lagged group means: aggregate per (period, group),
+    """DuckDB check statement for lagged group means: aggregate per (period, group),
     attach to the pair's row, then self-join the pair's row k periods back."""
     ctes = []
     for stem in stems:
