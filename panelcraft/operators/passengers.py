@@ -111,12 +111,10 @@ def impute_fare_port(df: DataFrame) -> DataFrame:
     """Missing port <- 'C'; missing fare <- mean fare of the (class 3, port S) segment."""
     pclass, port = FARE_SEGMENT
     segment = df.where((F.col("Pclass") == pclass) & (F.col("Embarked") == port))
-    fill = segment.agg(F.avg("Fare").alias("_seg_fare"))
+    seg_fare = segment.agg(F.avg("Fare")).first()[0]
     return (
-        df.crossJoin(F.broadcast(fill))
-        .withColumn("Fare", F.coalesce(F.col("Fare"), F.col("_seg_fare")))
+        df.withColumn("Fare", F.coalesce(F.col("Fare"), F.lit(seg_fare).cast("double")))
         .withColumn("Embarked", F.coalesce(F.col("Embarked"), F.lit(DEFAULT_PORT)))
-        .drop("_seg_fare")
     )
 
 
@@ -238,12 +236,13 @@ def population_scale(df: DataFrame, cols: list[str], fit_on: DataFrame) -> DataF
     """(x - mean) / population deviation, fitted on ``fit_on``; a deviation of 0 becomes 1."""
     stats = fit_on.agg(
         *[F.avg(c).alias(f"m_{c}") for c in cols], *[F.stddev_pop(c).alias(f"s_{c}") for c in cols]
-    )
-    out = df.crossJoin(F.broadcast(stats))
+    ).first()
+    out = df
     for c in cols:
-        dev = F.when(F.col(f"s_{c}") == 0, F.lit(1.0)).otherwise(F.col(f"s_{c}"))
-        out = out.withColumn(c, (F.col(c).cast("double") - F.col(f"m_{c}")) / dev)
-    return out.drop(*[f"m_{c}" for c in cols], *[f"s_{c}" for c in cols])
+        mean, dev = stats[f"m_{c}"], stats[f"s_{c}"]
+        dev = 1.0 if dev is None or dev == 0 else dev
+        out = out.withColumn(c, (F.col(c).cast("double") - F.lit(mean).cast("double")) / F.lit(dev))
+    return out
 
 
 def anova_f_scores(df: DataFrame, features: list[str], label: str = LABEL) -> DataFrame:

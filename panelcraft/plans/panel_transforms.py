@@ -64,13 +64,13 @@ def robust_scale(df: DataFrame, cols: list[str]) -> DataFrame:
     Exact percentiles keep a counter per distinct value; the lag features are
     clipped monthly counts, so their distinct values are few.
     """
-    row = df.agg(*[F.percentile(c, [0.25, 0.5, 0.75]).alias(f"q_{c}") for c in cols])
-    out = df.crossJoin(F.broadcast(row))
+    row = df.agg(*[F.percentile(c, [0.25, 0.5, 0.75]).alias(f"q_{c}") for c in cols]).first()
+    out = df
     for c in cols:
-        q = F.col(f"q_{c}")
-        iqr = q[2] - q[0]
-        out = out.withColumn(c, (F.col(c) - q[1]) / F.when(iqr == 0, F.lit(1.0)).otherwise(iqr))
-    return out.drop(*[f"q_{c}" for c in cols])
+        q1, med, q3 = row[f"q_{c}"] or (None, None, None)
+        iqr = 1.0 if q1 is None or q3 == q1 else q3 - q1
+        out = out.withColumn(c, (F.col(c) - F.lit(med).cast("double")) / F.lit(iqr))
+    return out
 
 
 def panel_robust_scale(spark: SparkSession, base_dir: str) -> DataFrame:

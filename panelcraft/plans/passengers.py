@@ -164,19 +164,22 @@ def class_density(spark: SparkSession, base_dir: str, points: int = DENSITY_POIN
 
     Ages are first reduced to (label, age, multiplicity); each distinct age is
     then spread over the fixed grid of ``points`` and summed per grid point.
+    Only the oldest age and two per-label statistics are scalar inputs.
     """
     labelled, _ = P.load_passengers(spark, base_dir)
     ages = labelled.where(F.col("Age").isNotNull() & F.col(P.LABEL).isNotNull())
+    oldest = ages.agg(F.max("Age")).first()[0]
     stats = ages.groupBy(P.LABEL).agg(
         F.count(F.lit(1)).alias("n_c"), F.stddev_samp("Age").alias("s_c")
-    ).crossJoin(ages.agg(F.max("Age").alias("A")))
+    )
     stats = stats.withColumn("h", F.col("s_c") * F.pow(F.col("n_c").cast("double"), -0.2)).where(
         (F.col("n_c") >= 2) & (F.col("h") > 0)
     )
     counted = ages.groupBy(P.LABEL, "Age").agg(F.count(F.lit(1)).alias("m"))
-    grid = spark.range(points).select(F.col("id").cast("int").alias("i"))
-    spread = counted.join(F.broadcast(stats), P.LABEL).crossJoin(F.broadcast(grid))
-    x = F.col("A") * F.col("i") / F.lit(points - 1)
+    spread = counted.join(F.broadcast(stats), P.LABEL).withColumn(
+        "i", F.explode(F.sequence(F.lit(0), F.lit(points - 1)))
+    )
+    x = F.lit(oldest).cast("double") * F.col("i") / F.lit(points - 1)
     kernel = F.exp(-F.pow((x - F.col("Age")) / F.col("h"), 2) / 2) / math.sqrt(2 * math.pi)
     return spread.groupBy(P.LABEL, "i").agg(
         F.first(x).alias("x"),
