@@ -67,3 +67,17 @@ def test_dormancy_flag_follows_late_rows(spark, tmp_path, data_root):
     _write_feed(feed, "b.parquet", [("02.05.2021", 28, 2, 7, 1.0, -1.0)])
     flags = streaming_dormant_watch(spark, base, work, str(feed), 1).where(F.col("item_id") == 7).first()
     assert (flags["dormant"], flags["last_nonzero_period"]) == (True, None)
+
+
+def test_monthly_store_merges_by_key_and_replays_safely(spark, tmp_path):
+    from panelcraft.streaming.daily_sales import MonthlyTableStore
+
+    schema = "date_block_num int, shop_id int, item_id bigint, item_cnt_month double"
+    store = MonthlyTableStore(spark, str(tmp_path / "table"))
+    first = spark.createDataFrame([(0, 1, 1, 2.0), (1, 1, 1, 3.0)], schema)
+    late = spark.createDataFrame([(0, 1, 1, 1.0), (0, 2, 1, 4.0)], schema)
+    store.merge(first, 0)
+    store.merge(late, 1)
+    store.merge(late, 1)  # the same batch replayed after a stop
+    got = {tuple(r[:3]): r[3] for r in store.current().collect()}
+    assert got == {(0, 1, 1): 3.0, (0, 2, 1): 4.0, (1, 1, 1): 3.0}
