@@ -67,8 +67,35 @@ GROUP_MEANS: dict[str, tuple[str, ...]] = {
 }
 
 
+# Columns fixed by the item itself: grouping by (item, one of these) equals
+# grouping by the item alone, so they never need a window of their own.
+ITEM_ATTRIBUTES = frozenset({"item_category_id", "type", "subtype", "type_code", "subtype_code"})
+
+# Every window below is partitioned item first (then period or shop), so
+# windows whose keys extend one another can share one in-partition sort.
+
+
 def pair_window() -> Window:
-    return Window.partitionBy(SHOP, ITEM).orderBy(PERIOD)
+    return Window.partitionBy(ITEM, SHOP).orderBy(PERIOD)
+
+
+def item_window() -> Window:
+    return Window.partitionBy(ITEM).orderBy(PERIOD)
+
+
+def whole_pair() -> Window:
+    """All rows of the pair (same spec as the lags, so no extra sort)."""
+    return pair_window().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
+def whole_item() -> Window:
+    """All rows of the item (same spec as the per-period item windows)."""
+    return item_window().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
+def item_period() -> Window:
+    """Rows of the item in the current row's period (peers in period order)."""
+    return item_window().rangeBetween(Window.currentRow, Window.currentRow)
 
 
 def lag_by_period(c: Column | str, k: int) -> Column:
@@ -251,12 +278,20 @@ class SalesPanel:
         """
         window_cols: list[Column] = []
         small = []
-        for stem in stems:
+        # Longest window specs first: Spark stacks windows in order of first
+        # appearance, and a sort by (item, period, city) also serves the
+        # (item, period) windows placed above it.
+        for stem in sorted(stems, key=lambda st: -len(_extra_keys(GROUP_MEANS[st]))):
             keys = GROUP_MEANS[stem]
             if stem == "date_shopitem":
                 window_cols.append(F.col(TARGET).alias(f"_m_{stem}"))
             elif ITEM in keys:
-                mean = F.avg(TARGET).over(Window.partitionBy(PERIOD, *keys))
+                rest = _extra_keys(keys)
+                spec = (
+                    Window.partitionBy(ITEM).orderBy(PERIOD, *rest).rangeBetween(Window.currentRow, Window.currentRow)
+                    if rest else item_period()
+                )
+                mean = F.avg(TARGET).over(spec)
                 window_cols.append(F.when(_all_present(keys), mean).alias(f"_m_{stem}"))
             else:
                 small.append(stem)
@@ -288,6 +323,11 @@ class SalesPanel:
         return F.broadcast(means) if row_count_at_most(means, self.max_broadcast_rows) else means
 
 
+def _extra_keys(keys) -> list[str]:
+    """Grouping keys besides the item and the attributes the item fixes."""
+    return [k for k in keys if k != ITEM and k not in ITEM_ATTRIBUTES]
+
+
 def _all_present(keys) -> Column:
     cond = F.lit(True)
     for k in keys:
@@ -315,8 +355,8 @@ def _trend(lagged: list[Column], base: Column) -> Column:
 
 def price_trend_column(lags=TREND_LAGS) -> Column:
     """Item's lagged monthly mean price against its all-time mean price."""
-    per_month = Window.partitionBy(PERIOD, ITEM)
-    all_time = Window.partitionBy(ITEM)
+    per_month = item_period()
+    all_time = whole_item()
     month_price = F.try_divide(F.sum("price_sum").over(per_month), F.sum("price_n").over(per_month))
     base = F.try_divide(F.sum("price_sum").over(all_time), F.sum("price_n").over(all_time))
     return _trend([lag_by_period(month_price, k) for k in lags], base).alias("delta_price_lag")
@@ -324,29 +364,29 @@ def price_trend_column(lags=TREND_LAGS) -> Column:
 
 def item_sales_trend_column(lags=TREND_LAGS) -> Column:
     """Item's lagged mean monthly count against its all-time mean count."""
-    month_mean = F.avg(TARGET).over(Window.partitionBy(PERIOD, ITEM))
-    base = F.avg(TARGET).over(Window.partitionBy(ITEM))
+    month_mean = F.avg(TARGET).over(item_period())
+    base = F.avg(TARGET).over(whole_item())
     return _trend([lag_by_period(month_mean, k) for k in lags], base).alias("delta_cnt_month_lag")
 
 
 def past_only_item_sales_trend_column(horizon: int = HORIZON, lags=TREND_LAGS) -> Column:
     """As the item sales trend, but the baseline only sees earlier history periods."""
-    month_mean = F.avg(TARGET).over(Window.partitionBy(PERIOD, ITEM))
+    month_mean = F.avg(TARGET).over(item_period())
     history = F.when(F.col(PERIOD) < horizon, F.col(TARGET))
-    earlier = Window.partitionBy(ITEM).orderBy(PERIOD).rangeBetween(Window.unboundedPreceding, -1)
+    earlier = item_window().rangeBetween(Window.unboundedPreceding, -1)
     base = F.avg(history).over(earlier)
     return _trend([lag_by_period(month_mean, k) for k in lags], base).alias("delta_cnt_month_lag_past")
 
 
 def pair_sales_trend_column(lags=TREND_LAGS) -> Column:
     """Pair's own lagged count against the pair's all-time mean count."""
-    base = F.avg(TARGET).over(Window.partitionBy(SHOP, ITEM))
+    base = F.avg(TARGET).over(whole_pair())
     return _trend([lag_by_period(TARGET, k) for k in lags], base).alias("delta2_cnt_month_lag")
 
 
 def first_seen_columns() -> list[Column]:
-    pair_first = F.min(PERIOD).over(Window.partitionBy(SHOP, ITEM))
-    item_first = F.min(PERIOD).over(Window.partitionBy(ITEM))
+    pair_first = F.min(PERIOD).over(whole_pair())
+    item_first = F.min(PERIOD).over(whole_item())
     return [
         (F.col(PERIOD) - pair_first).cast("int").alias("item_shop_first_sale"),
         (F.col(PERIOD) - item_first).cast("int").alias("item_first_sale"),
@@ -355,7 +395,7 @@ def first_seen_columns() -> list[Column]:
 
 def periods_since_last_sale_column() -> Column:
     """-1 up to the pair's first non-zero row; then the gap to the previous row."""
-    first_sale = F.min(F.when(F.col(TARGET) != 0, F.col(PERIOD))).over(Window.partitionBy(SHOP, ITEM))
+    first_sale = F.min(F.when(F.col(TARGET) != 0, F.col(PERIOD))).over(whole_pair())
     gap = F.col(PERIOD) - F.lag(PERIOD, 1).over(pair_window())
     return (
         F.when(first_sale.isNotNull() & (F.col(PERIOD) > first_sale), gap)
