@@ -107,11 +107,13 @@ def impute_age_by_group(df: DataFrame, keys=("Pclass", "Sex", "Title")) -> DataF
     ).drop("_group_age")
 
 
-def impute_fare_port(df: DataFrame) -> DataFrame:
-    """Missing port <- 'C'; missing fare <- mean fare of the (class 3, port S) segment."""
+def impute_fare_port(df: DataFrame, statistic: str = "mean") -> DataFrame:
+    """Missing port <- 'C'; missing fare <- the mean (or exact median, with
+    ``statistic="median"``) fare of the (class 3, port S) segment."""
     pclass, port = FARE_SEGMENT
     segment = df.where((F.col("Pclass") == pclass) & (F.col("Embarked") == port))
-    seg_fare = segment.agg(F.avg("Fare")).first()[0]
+    stat = {"mean": F.avg, "median": F.median}[statistic]
+    seg_fare = segment.agg(stat("Fare")).first()[0]
     return (
         df.withColumn("Fare", F.coalesce(F.col("Fare"), F.lit(seg_fare).cast("double")))
         .withColumn("Embarked", F.coalesce(F.col("Embarked"), F.lit(DEFAULT_PORT)))

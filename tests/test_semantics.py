@@ -179,3 +179,13 @@ def test_statistics(spark):
     assert skewness_profile(df, ["x"]).first()["skewness"] == pytest.approx(1.018234, abs=1e-6)
     scaled = sorted(r[0] for r in robust_scale(df, ["x"]).collect())
     assert scaled[0] == pytest.approx((1 - 2.5) / (4.75 - 1.75))
+
+
+def test_fare_fill_mean_or_median(spark):
+    # Made-up passengers: three class-3 port-S fares and one missing fare.
+    rows = [(1, 3, "S", 1.0), (2, 3, "S", 2.0), (3, 3, "S", 10.0), (4, 3, "S", None), (5, 1, None, 50.0)]
+    df = spark.createDataFrame(rows, "PassengerId bigint, Pclass int, Embarked string, Fare double")
+    mean = {r["PassengerId"]: (r["Embarked"], r["Fare"]) for r in P.impute_fare_port(df).collect()}
+    median = {r["PassengerId"]: r["Fare"] for r in P.impute_fare_port(df, "median").collect()}
+    assert mean[4] == ("S", pytest.approx(13.0 / 3)) and mean[5] == ("C", 50.0)
+    assert median[4] == 2.0
