@@ -6,7 +6,7 @@ returns a lazy DataFrame (the panel itself is checkpointed once on the way).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcraft.operators import dimensions
@@ -24,6 +24,7 @@ from panelcraft.operators.panel import (
     group_mean_lag_columns,
     item_recent_activity,
     item_sales_trend_column,
+    lag_by_period,
     load_sales_tables,
     pair_sales_trend_column,
     past_only_item_sales_trend_column,
@@ -196,6 +197,30 @@ def sales_feature_panel(spark: SparkSession, base_dir: str) -> DataFrame:
     return build_feature_panel(_panel(spark, base_dir))
 
 
+def forecast_naive_baseline(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per history period after the first: error of the "same as last month"
+    forecast, beside the error of forecasting 0 everywhere.
+
+    Every grid pair is forecast with its own clipped count one period earlier
+    (0 when the pair was not on that period's grid).  These are the two floors
+    any sales model has to beat.  The lag runs inside the item-partitioned dense
+    panel; only per-period partial sums are shuffled.
+    """
+    dense = _panel(spark, base_dir).dense()
+    forecast = F.coalesce(lag_by_period(TARGET, 1), F.lit(0.0))
+    err = dense.select(PERIOD, TARGET, (F.col(TARGET) - forecast).alias("_e"))
+    per_period = err.groupBy(PERIOD).agg(
+        F.count(F.lit(1)).alias("n_pairs"),
+        F.avg(TARGET).alias("mean_count"),
+        F.sqrt(F.avg(F.col("_e") * F.col("_e"))).alias("naive_rmse"),
+        F.avg(F.abs("_e")).alias("naive_mae"),
+        F.sqrt(F.avg(F.col(TARGET) * F.col(TARGET))).alias("zero_rmse"),
+    )
+    # One row per period at this point, so a global window is a handful of rows.
+    first = F.min(PERIOD).over(Window.partitionBy())
+    return per_period.withColumn("_first", first).where(F.col(PERIOD) > F.col("_first")).drop("_first")
+
+
 def dormant_request_flags(spark: SparkSession, base_dir: str) -> DataFrame:
     """Requests whose item sold once but netted zero in each of periods 28-33."""
     sp = _panel(spark, base_dir)
@@ -458,6 +483,16 @@ PAIR_SALES_TREND_SQL = trend_sql(
     "delta2_cnt_month_lag",
 )
 
+FORECAST_NAIVE_BASELINE_SQL = "WITH" + PANEL_CTE + """,
+e AS (SELECT d.date_block_num, d.item_cnt_month AS y, COALESCE(q.item_cnt_month, 0) AS f
+      FROM dense d LEFT JOIN dense q
+        ON q.shop_id = d.shop_id AND q.item_id = d.item_id AND q.date_block_num = d.date_block_num - 1)
+SELECT date_block_num, COUNT(*) AS n_pairs, AVG(y) AS mean_count,
+       SQRT(AVG((y - f) * (y - f))) AS naive_rmse, AVG(ABS(y - f)) AS naive_mae, SQRT(AVG(y * y)) AS zero_rmse
+FROM e WHERE date_block_num > (SELECT MIN(date_block_num) FROM dense)
+GROUP BY date_block_num
+"""
+
 DORMANT_REQUEST_FLAGS_SQL = """
 WITH piv AS (SELECT item_id, date_block_num, SUM(COALESCE(item_cnt_day, 0)) AS s FROM daily_sales GROUP BY item_id, date_block_num),
      seen AS (SELECT DISTINCT item_id FROM daily_sales),

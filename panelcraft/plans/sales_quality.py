@@ -6,11 +6,13 @@
   active periods, net units and the share sold in its first three periods
 * ``shop_activity_span``  per listed shop: first and last active period and
   active periods; shops that never sold keep NULL periods and 0
+* ``item_price_changes``  per item and priced period: mean price and its change
+  from the item's previous priced period, the raw input of price-trend features
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcraft.operators.panel import ITEM, PERIOD, SHOP, pair_period_totals
@@ -68,6 +70,33 @@ def shop_activity_span(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def item_price_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per item and period with a priced row: the mean price over all its rows
+    (every shop), the item's previous priced period and price, and the change.
+
+    Periods whose rows all lack a price are skipped, so the previous period is
+    the last one with a price, not necessarily the period before.  The relative
+    change is NULL when the previous price is 0.  Rows are reduced to one per
+    (item, period) map-side before the shuffle, so the window over an item never
+    holds more rows than there are periods, however hot the item.
+    """
+    daily = read_table(spark, base_dir, "daily_sales")
+    priced = daily.groupBy(ITEM, PERIOD).agg(F.avg("item_price").alias("mean_price")).where(
+        F.col("mean_price").isNotNull()
+    )
+    w = Window.partitionBy(ITEM).orderBy(PERIOD)
+    lagged = priced.select(
+        ITEM, PERIOD, "mean_price",
+        F.lag(PERIOD).over(w).alias("previous_period"),
+        F.lag("mean_price").over(w).alias("previous_price"),
+    )
+    prev_price = F.col("previous_price")
+    change = F.col("mean_price") - prev_price
+    return lagged.withColumn("price_change", change).withColumn(
+        "relative_change", F.try_divide(change, F.when(prev_price != 0, prev_price))
+    )
+
+
 # ---- DuckDB statements for the tests ---------------------------------
 
 REPEATED_SALE_ROWS_SQL = """
@@ -93,3 +122,15 @@ WITH a AS (SELECT shop_id, MIN(date_block_num) AS f, MAX(date_block_num) AS l, C
 SELECT s.shop_id, a.f AS first_period, a.l AS last_period, COALESCE(a.n, 0) AS active_periods
 FROM shops s LEFT JOIN a ON a.shop_id = s.shop_id
 """
+
+ITEM_PRICE_CHANGES_SQL = """
+WITH m AS (SELECT item_id, date_block_num, AVG(item_price) AS mean_price
+           FROM daily_sales GROUP BY item_id, date_block_num HAVING COUNT(item_price) > 0),
+p AS (SELECT m.*, (SELECT MAX(q.date_block_num) FROM m q
+                   WHERE q.item_id = m.item_id AND q.date_block_num < m.date_block_num) AS previous_period
+      FROM m)
+SELECT p.item_id, p.date_block_num, p.mean_price, p.previous_period, q.mean_price AS previous_price,
+       p.mean_price - q.mean_price AS price_change,
+       (p.mean_price - q.mean_price) / NULLIF(q.mean_price, 0) AS relative_change
+FROM p LEFT JOIN m q ON q.item_id = p.item_id AND q.date_block_num = p.previous_period
+"""
