@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 
 #: Bytes of text and number of texts handled together; bounds a task's memory.
 PIECE_BYTES, PIECE_ROWS = 2 << 20, 4096
