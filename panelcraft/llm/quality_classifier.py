@@ -27,15 +27,18 @@ KINDS = {
     "shouts": r"[!?]",
     "stops": r"[.,;:]",
 }
+#: A word that the next one repeats.
+_STUTTER = r"(?<!\S)(\S++)(?=\s+\1(?!\S))"
 _EDGE = 1e-4
 
 
 def _features(text: Column) -> dict[str, Column]:
-    """Shares of character kinds and of repeated lines, each from 0 to 1."""
+    """Shares of character kinds, of repeated lines and of words said twice in a row, each from 0 to 1."""
     size = F.greatest(F.length(text), F.lit(1))
     lines = F.split(text, "\n")
     shares = {name: F.regexp_count(text, F.lit(kind)) / size for name, kind in KINDS.items()}
-    return shares | {"repeated": 1 - F.size(F.array_distinct(lines)) / F.size(lines)}
+    stutter = F.regexp_count(text, F.lit(_STUTTER)) / F.greatest(F.regexp_count(text, F.lit(r"\S+")), F.lit(1))
+    return shares | {"repeated": 1 - F.size(F.array_distinct(lines)) / F.size(lines), "stutter": stutter}
 
 
 def _logit(p: Column) -> Column:
