@@ -1,6 +1,6 @@
 """Main text of web pages by a tree-structured graphical model of the DOM.
 
-Every element is content or not.  The model holds how likely each label is under each label
+Every element is content, stands around it or is apart from it, such as a menu.  The model holds how likely each label is under each label
 of the parent, and how likely an element's tag and names are under its own label.
 Sum-product messages, first up and then down the tree, give each element's
 marginal.  All pages that mark their article train the model.
@@ -30,6 +30,7 @@ ASIDE = {"nav", "header", "footer", "aside", "form", "button", "select", "dialog
 ASIDE_NAMES = {"ad", "ads", "advert", "banner", "breadcrumb", "comment", "comments", "cookie", "footer", "menu", "nav", "newsletter", "notice", "popup", "promo", "related", "share", "sidebar", "social", "sponsored"}
 #: Tags and names are told apart by hashes into so many buckets, which bounds the model's size.
 BUCKETS = 4096
+AROUND, CONTENT, APART = LABELS = range(3)
 _CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _SCOPES = {"ul", "ol", "dl", "table", "article", "section", "div", "body", "select", "blockquote"}
 _WHITE = re.compile(r"[\x20\x09-\x0D]+")
@@ -85,15 +86,15 @@ class Page(HTMLParser):
         return [zlib.crc32(x.encode()) % BUCKETS for x in (f"<{self.tag[k]}", *self.names[k])]
 
     def labels(self) -> list[int] | None:
-        """1 for elements of the marked article, 0 for others; None for a page that marks none."""
+        """The label of each element; None for a page that marks no article."""
         if not ARTICLE & set(self.tag):
             return None
-        found = [0]
+        found = [AROUND]
         for tag, names, parent in zip(self.tag[1:], self.names[1:], self.parent[1:]):
             aside = tag in ASIDE or not ASIDE_NAMES.isdisjoint(names)
             # Inside an aside nothing turns back to content, not even a nested article such as a comment.
-            found.append(-1 if aside or found[parent] < 0 else 1 if tag in ARTICLE else found[parent])
-        return [max(0, x) for x in found]
+            found.append(APART if aside or found[parent] == APART else CONTENT if tag in ARTICLE else found[parent])
+        return found
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,14 +111,20 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(kind, pa.string()), pa.array(a, pa.int32()), pa.array(b, pa.int32()), pa.array(counts.values(), pa.int64())], ["kind", "a", "b", "n"])
 
 
+def _scaled(values: list[float]) -> list[float]:
+    """Values in proportion, with a sum of 1 and none so small that it could vanish."""
+    total = sum(values)
+    return [max(x / total, 1e-100) for x in values]
+
+
 class Model:
     """Potentials between parent and child, and of an element's features, from counts."""
 
     def __init__(self, counts: dict[tuple[str, int, int], int]):
-        step = [[counts.get(("step", a, b), 0) + 0.5 for b in (0, 1)] for a in (0, 1)]
+        step = [[counts.get(("step", a, b), 0) + 0.01 for b in LABELS] for a in LABELS]
         self.step = [[x / sum(row) for x in row] for row in step]
-        total = [sum(n for (kind, _, b), n in counts.items() if kind == "seen" and b == label) + 1 for label in (0, 1)]
-        self.seen = {f: [(counts.get(("seen", f, b), 0) + 0.1) / total[b] for b in (0, 1)] for kind, f, _ in counts if kind == "seen"}
+        total = [sum(n for (kind, _, b), n in counts.items() if kind == "seen" and b == label) + 1 for label in LABELS]
+        self.seen = {f: [(counts.get(("seen", f, b), 0) + 0.1) / total[b] for b in LABELS] for kind, f, _ in counts if kind == "seen"}
         self.trained = bool(counts)
 
     def marginals(self, page: Page) -> list[float]:
@@ -125,25 +132,19 @@ class Model:
         if not self.trained:
             return [1.0] * len(page.tag)
         n, step = len(page.tag), self.step
-        own = [[1.0, 1e-6]] + [[1.0, 1.0] for _ in range(n - 1)]
+        own = [[1.0, 1e-6, 1e-6]] + [[1.0] * len(LABELS) for _ in range(n - 1)]
         for k in range(1, n):
             for f in page.features(k):
                 if f in self.seen:
-                    a, b = own[k][0] * self.seen[f][0], own[k][1] * self.seen[f][1]
-                    own[k] = [a / (a + b), b / (a + b)]
+                    own[k] = _scaled([x * y for x, y in zip(own[k], self.seen[f])])
         sent = [None] * n
         for k in range(n - 1, 0, -1):  # up: own evidence and all that came from below
-            up = [step[x][0] * own[k][0] + step[x][1] * own[k][1] for x in (0, 1)]
-            sent[k] = up
-            above = own[page.parent[k]]
-            a, b = above[0] * up[0], above[1] * up[1]
-            above[:] = a / (a + b), b / (a + b)
+            sent[k] = [sum(p * x for p, x in zip(row, own[k])) for row in step]
+            own[page.parent[k]] = _scaled([x * y for x, y in zip(own[page.parent[k]], sent[k])])
         for k in range(1, n):  # down: what the parent believes without this child's message
-            above = own[page.parent[k]]
-            rest = [above[x] / sent[k][x] for x in (0, 1)]
-            a, b = (own[k][y] * (rest[0] * step[0][y] + rest[1] * step[1][y]) for y in (0, 1))
-            own[k] = [a / (a + b), b / (a + b)]
-        return [b for _, b in own]
+            rest = [x / y for x, y in zip(own[page.parent[k]], sent[k])]
+            own[k] = _scaled([own[k][b] * sum(rest[a] * step[a][b] for a in LABELS) for b in LABELS])
+        return [x[CONTENT] for x in own]
 
     def extract(self, html: str | None) -> str:
         page = Page(html or "")

@@ -17,6 +17,8 @@ from panelcraft.llm.tables import read, stored
 
 LEAST_WORDS, MOST_REPEATED_PERCENT, WINDOW = 20, 30, 8
 BUCKETS = 10_000
+#: N-grams of the raw corpus that the trusted counts start from.
+PRIOR = 1000
 #: Lowest mean log ratio (natural logarithm) of a document that stays.
 LEAST_SCORE = -0.25
 _SPACE = r"[\x20\x09-\x0D]"
@@ -78,7 +80,8 @@ def with_grams(docs: DataFrame) -> DataFrame:
 def log_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
     """For each bucket, the log of its share in ``trusted`` texts over its share in all ``docs``.
 
-    Every bucket counts once more than found.  Without trusted n-grams all ratios are 0.
+    Trusted counts are mixed with ``PRIOR`` n-grams that follow the raw corpus, so a bucket
+    about which trusted texts say little stays near 0.  Without trusted texts all ratios are 0.
     """
     def shares(texts: DataFrame) -> tuple[dict[int, int], int]:
         # explode() would add a filter on the array, which Spark moves below it and computes anew for every element.
@@ -87,10 +90,8 @@ def log_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
         return counts, sum(counts.values())
 
     (good, n_good), (raw, n_raw) = shares(trusted), shares(docs)
-    if not n_good:
-        return [0.0] * BUCKETS
-    base = math.log((n_raw + BUCKETS) / (n_good + BUCKETS))
-    return [math.log((good.get(b, 0) + 1) / (raw.get(b, 0) + 1)) + base for b in range(BUCKETS)]
+    ratio = lambda b: (good.get(b, 0) * n_raw / raw[b] + PRIOR) / (n_good + PRIOR) if b in raw else 1.0
+    return [math.log(ratio(b)) for b in range(BUCKETS)]
 
 
 def apply_rules(docs: DataFrame, trusted: DataFrame, least_score: float = LEAST_SCORE) -> DataFrame:
