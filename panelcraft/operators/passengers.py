@@ -259,7 +259,9 @@ def anova_f_scores(df: DataFrame, features: list[str], label: str = LABEL) -> Da
         F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("x"))
                             for f in features])).alias("_p"),
     ).select("_p.feature", "_p.x", "y").where(F.col("x").isNotNull() & F.col("y").isNotNull())
-    cls = long.groupBy("feature", "y").agg(F.count(F.lit(1)).alias("n_c"), F.avg("x").alias("mean_c"))
+    # An average of equal values can be off by a rounding error; a constant class is its own mean.
+    mean = F.when(F.min("x") == F.max("x"), F.min("x")).otherwise(F.avg("x"))
+    cls = long.groupBy("feature", "y").agg(F.count(F.lit(1)).alias("n_c"), mean.alias("mean_c"))
     tot = long.groupBy("feature").agg(F.count(F.lit(1)).alias("n"), F.avg("x").alias("mean"))
     cls_b = F.broadcast(cls)
     ssw = long.join(cls_b, ["feature", "y"]).groupBy("feature").agg(
