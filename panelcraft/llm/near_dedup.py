@@ -137,6 +137,28 @@ def _confirmed(pairs: DataFrame, signatures: DataFrame, sets: DataFrame, percent
     )
 
 
+def _open_buckets(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members (bucket, id, ...) with their component, of the buckets that hold more than one component."""
+    placed = members.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    mixed = placed.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("bucket")
+    return placed.join(mixed, "bucket", "left_semi")
+
+
+def _possible_members(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Members that can still have a link in their bucket, with ``size`` and ``common``.
+
+    ``common`` counts the member's shingles that any other member of any bucket has.  No
+    intersection is larger, which rules out links with even the smallest set of the bucket.
+    """
+    inside = sets.join(placed.select("id").distinct(), "id", "left_semi")
+    single = inside.select("id", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.min("id").alias("id"), F.count("*").alias("n")).where("n = 1")
+    own = single.groupBy("id").agg(F.count("*").alias("own"))
+    sizes = inside.select("id", F.size("shingles").alias("size")).join(own, "id", "left").withColumn("common", F.col("size") - F.coalesce("own", F.lit(0))).drop("own")
+    placed = stored(placed.join(sizes, "id"), "member_sizes")
+    smallest = placed.groupBy("bucket").agg(F.min("size").alias("smallest"))
+    return placed.join(smallest, "bucket").where((100 + percent) * F.col("common") >= percent * (F.col("size") + F.col("smallest"))).drop("smallest")
+
+
 def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", percent: int = 75) -> DataFrame:
     """Groups of documents whose shingle sets have ``percent`` of their union in common.
 
@@ -147,9 +169,11 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     their group.  Ids must not be null.
 
     Documents with equal sets are one class and continue as one representative.  In a
-    band's bucket each representative is first compared with the smallest id there.  Only
-    representatives that share a bucket and are still apart are then compared with
-    each other, so a large group of copies needs about one comparison for each copy.
+    band's bucket each representative is first compared with the smallest id there.  Where
+    that leaves several groups, texts too much of which occurs nowhere else are set aside, as they
+    can have no link, and the others are compared with the one that has the least text of its
+    own.  Only representatives that are still apart are then compared with each other, so a
+    large group of copies needs about two comparisons for each copy.
     """
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     signed = stored(
@@ -173,11 +197,18 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     links = stored(_confirmed(first, signatures, sets, percent), "links")
     groups = connected_components(links)
 
-    placed = members.join(groups.withColumnRenamed("node", "id"), "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("component"))
-    mixed = placed.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("bucket")
-    placed = stored(placed.join(mixed, "bucket", "left_semi"), "open_buckets")
-    left, right = (placed.select("bucket", F.col("id").alias(n), F.col("component").alias(f"of_{n}")) for n in "ab")
-    apart = left.join(right, "bucket").where("of_a < of_b").select("a", "b").distinct()
+    placed = stored(_open_buckets(members.select("bucket", "id"), groups), "open_buckets")
+    placed = stored(_possible_members(placed, sets, percent), "possible_members")
+    own_share = (F.col("size") - F.col("common")) / F.col("size")
+    centre = placed.groupBy("bucket").agg(F.min(F.struct(own_share, "id", "component")).alias("centre"))
+    second = placed.join(centre, "bucket").where("component <> centre.component").select(F.col("centre.id").alias("a"), F.col("id").alias("b")).distinct()
+    links = stored(links.union(_confirmed(second, signatures, sets, percent)), "centre_links")
+    groups = connected_components(links)
+
+    placed = stored(_open_buckets(placed.drop("component"), groups), "apart_members")
+    left, right = (placed.select("bucket", *[F.col(c).alias(f"{c}_{n}") for c in ("id", "component", "size", "common")]) for n in "ab")
+    within_reach = (100 + percent) * F.least("common_a", "common_b") >= percent * (F.col("size_a") + F.col("size_b"))
+    apart = left.join(right, "bucket").where("component_a < component_b").where(within_reach).select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
     more = stored(_confirmed(apart, signatures, sets, percent), "more_links")
     if not more.isEmpty():
         groups = connected_components(links.union(more))
