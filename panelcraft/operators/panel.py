@@ -258,8 +258,6 @@ class SalesPanel:
         """Panel with category, category type, city and shop type attached."""
         if self._attached is None:
             items = self.item_dims()
-            if row_count_at_most(items, self.max_broadcast_rows):
-                items = F.broadcast(items)
             shops = F.broadcast(shop_attributes(self.t.shops))
             self._attached = (
                 self.panel.join(items, ITEM, "left").join(shops, SHOP, "left")
@@ -272,7 +270,7 @@ class SalesPanel:
 
         Groups containing the item are evaluated as windows inside the item
         partitioning.  All other groupings are computed together in a single
-        aggregation (each row is exploded once per grouping), checkpointed,
+        aggregation over the sums of the finest grouping, checkpointed,
         size-checked once and broadcast back.  A NULL group value forms no group
         and its rows get NULL.
         """
@@ -317,8 +315,11 @@ class SalesPanel:
                 (F.col(k) if k in keys else F.lit(None).cast(types[k])).alias(f"_k_{k}") for k in key_cols
             ]
             entries.append(F.when(_all_present(keys), F.struct(*fields)))
-        exploded = df.select(PERIOD, TARGET, F.explode(F.array(*entries)).alias("_g")).where(F.col("_g").isNotNull())
-        means = exploded.groupBy(PERIOD, "_g").agg(F.avg(TARGET).alias("_mean")).select(PERIOD, "_g.*", "_mean")
+        # All groupings are sums over the finest one, so only its few rows are copied once per grouping.
+        finest = df.groupBy(PERIOD, *key_cols).agg(F.sum(TARGET).alias("_sum"), F.count(TARGET).alias("_n"))
+        exploded = finest.select(PERIOD, "_sum", "_n", F.explode(F.array(*entries)).alias("_g")).where(F.col("_g").isNotNull())
+        mean = F.try_divide(F.sum("_sum"), F.sum("_n"))
+        means = exploded.groupBy(PERIOD, "_g").agg(mean.alias("_mean")).select(PERIOD, "_g.*", "_mean")
         means = materialize(means)
         return F.broadcast(means) if row_count_at_most(means, self.max_broadcast_rows) else means
 

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from panelcraft.functions.numeric import band
 from panelcraft.functions.text import extract_surname, extract_title, first_char_or
-from panelcraft.session import broadcast_if_small
 from panelcraft.sources.tables import read_table
 
 ID, LABEL = "PassengerId", "Survived"
@@ -102,7 +101,7 @@ def impute_age_by_group(df: DataFrame, keys=("Pclass", "Sex", "Title")) -> DataF
     for k in keys:
         known = known.where(F.col(k).isNotNull())
     means = known.groupBy(*keys).agg(F.avg("Age").alias("_group_age"))
-    return df.join(broadcast_if_small(means), list(keys), "left").withColumn(
+    return df.join(means, list(keys), "left").withColumn(
         "Age", F.coalesce(F.col("Age"), F.col("_group_age"))
     ).drop("_group_age")
 
@@ -193,24 +192,24 @@ def passenger_features(labelled: DataFrame, unlabelled: DataFrame) -> DataFrame:
     sets = family_outcome_sets(df)
     df = impute_age_by_group(df)
     df = impute_fare_port(df)
-    df = apply_family_override(df, broadcast_if_small(sets))
+    df = apply_family_override(df, sets)
     return df.select(ID, LABEL, *FEATURE_COLUMNS)
 
 
-def category_levels(df: DataFrame, cols: list[str], max_levels: int = 10_000) -> dict[str, list[str]]:
-    """Sorted distinct non-NULL values of each categorical column (a bounded vocabulary)."""
-    stacked = None
-    for c in cols:
-        part = df.select(F.lit(c).alias("column"), F.col(c).cast("string").alias("level")).where(
-            F.col("level").isNotNull()
-        )
-        stacked = part if stacked is None else stacked.unionByName(part)
-    rows = stacked.distinct().limit(max_levels * len(cols) + 1).collect()
-    if len(rows) > max_levels * len(cols):
-        raise ValueError("categorical vocabulary too large to one-hot encode")
+def _held_values(df: DataFrame, cols: list[str]) -> DataFrame:
+    """(PassengerId, column, held): the value of each categorical column as its own row."""
+    pairs = [F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("held")) for c in cols]
+    return df.select(ID, F.explode(F.array(*pairs)).alias("_p")).select(ID, "_p.column", "_p.held")
+
+
+def category_levels(df: DataFrame, cols: list[str]) -> dict[str, list[str]]:
+    """Sorted distinct non-NULL values of each categorical column.
+
+    For columns that become one matrix column per value, such as titles and decks.
+    """
     levels: dict[str, list[str]] = {c: [] for c in cols}
-    for r in rows:
-        levels[r["column"]].append(r["level"])
+    for r in _held_values(df, cols).where("held is not null").select("column", "held").distinct().collect():
+        levels[r["column"]].append(r["held"])
     return {c: sorted(v) for c, v in levels.items()}
 
 
@@ -223,15 +222,18 @@ def one_hot_columns(levels: dict[str, list[str]]) -> list[Column]:
     ]
 
 
-def one_hot_long(df: DataFrame, levels: dict[str, list[str]]) -> DataFrame:
-    """(PassengerId, feature, value) rows: one per passenger and level."""
-    pairs = [
-        F.struct(F.lit(f"{c}_{v}").alias("feature"),
-                 F.coalesce((F.col(c).cast("string") == F.lit(v)).cast("int"), F.lit(0)).alias("value"))
-        for c, vs in levels.items()
-        for v in vs
-    ]
-    return df.select(ID, F.explode(F.array(*pairs)).alias("_p")).select(ID, "_p.feature", "_p.value")
+def one_hot_long(df: DataFrame, cols: list[str]) -> DataFrame:
+    """(PassengerId, feature, value) rows: one per passenger and level of each column.
+
+    The levels stay a table that is joined by column, so a column may have any number.
+    """
+    held = _held_values(df, cols)
+    levels = held.where("held is not null").select("column", F.col("held").alias("level")).distinct()
+    return held.join(levels, "column").select(
+        ID,
+        F.concat_ws("_", "column", "level").alias("feature"),
+        F.coalesce((F.col("held") == F.col("level")).cast("int"), F.lit(0)).alias("value"),
+    )
 
 
 def population_scale(df: DataFrame, cols: list[str], fit_on: DataFrame) -> DataFrame:

@@ -63,13 +63,13 @@ def match_report_by_name(report: DataFrame, names: DataFrame, name_col: str = "t
         F.col("company_name").alias("company_name"), "company_id", *counts
     ).withColumn("_key", name_key(F.col("company_name")))
     listed = names.withColumn("_key", name_key(F.col(name_col)))
-    matched = listed.join(rep, "_key", "left")
-    match_type = (
-        F.when(F.col("company_name").isNull(), "none")
-        .when(F.col("company_name") == F.col(name_col), "exact")
-        .otherwise("normalised")
-    )
-    return matched.select(name_col, "company_name", "company_id", *counts, match_type.alias("match"))
+    written = rep.select(F.col("company_name").alias("_written")).distinct()
+    listed = listed.join(written, F.col(name_col) == F.col("_written"), "left")
+    known, unknown = listed.where("_written is not null"), listed.where("_written is null")
+    exact = known.join(rep.drop("_key"), F.col("_written") == F.col("company_name")).withColumn("match", F.lit("exact"))
+    by_key = unknown.join(rep, "_key", "left").withColumn("match", F.when(F.col("company_name").isNull(), "none").otherwise("normalised"))
+    columns = [name_col, "company_name", "company_id", *counts, "match"]
+    return exact.select(*columns).unionByName(by_key.select(*columns))
 
 
 def company_report_match(spark: SparkSession, base_dir: str) -> DataFrame:

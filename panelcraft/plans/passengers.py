@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcraft.operators import passengers as P
-from panelcraft.session import broadcast_if_small
 
 NUMERIC = ["Pclass", "Age", "SibSp", "Parch", "Fare"]
 SUMMARY_ATTRIBUTES = ["Pclass", "Sex", "Embarked"]
@@ -75,7 +74,7 @@ def family_outcome_override(spark: SparkSession, base_dir: str) -> DataFrame:
     derived = _derived(spark, base_dir)
     sets = P.family_outcome_sets(derived)
     df = P.impute_age_by_group(derived)
-    out = P.apply_family_override(df, broadcast_if_small(sets))
+    out = P.apply_family_override(df, sets)
     return out.where(F.col(P.LABEL).isNull()).select(P.ID, "Sex", "Age", "Title")
 
 
@@ -92,8 +91,7 @@ def _encoding_input(spark: SparkSession, base_dir: str) -> DataFrame:
 def passenger_one_hot(spark: SparkSession, base_dir: str) -> DataFrame:
     """(PassengerId, feature, value) indicators for sex, port, title and deck levels."""
     df = _encoding_input(spark, base_dir)
-    levels = P.category_levels(df, P.CATEGORICAL)
-    return P.one_hot_long(df, levels)
+    return P.one_hot_long(df, P.CATEGORICAL)
 
 
 def passenger_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from panelcraft.functions.numeric import month_of_period
 from panelcraft.operators.dimensions import category_attributes, shop_attributes
 from panelcraft.operators.panel import ITEM, KEYS, PERIOD, SHOP
-from panelcraft.session import broadcast_if_small, scratch_path
+from panelcraft.session import scratch_path
 from panelcraft.sources.tables import SCHEMAS, read_table
 
 MAX_COUNT = 1000.0
@@ -36,11 +36,10 @@ def rejection_reason(known_item: Column, reject_negative_price: bool = False) ->
 def attach_item_category(daily: DataFrame, products: DataFrame) -> DataFrame:
     """Left-join each daily row to its product's category (NULL when unknown).
 
-    The catalogue side is broadcast when its size allows; otherwise this is a
+    Spark broadcasts the catalogue when its size allows; otherwise this is a
     shuffle join whose hot item keys AQE splits across tasks.
     """
-    cats = broadcast_if_small(products.select(ITEM, F.col("item_category_id").alias("_cat"),
-                                              F.lit(True).alias("_known")))
+    cats = products.select(ITEM, F.col("item_category_id").alias("_cat"), F.lit(True).alias("_known"))
     return daily.join(cats, ITEM, "left")
 
 
@@ -78,9 +77,9 @@ def repair_negative_prices(kept: DataFrame) -> DataFrame:
     (the negative rows included).  Only items that have a negative price are
     ranked."""
     negative_items = kept.where(F.col("item_price") < 0).select(ITEM).distinct()
-    candidates = kept.join(broadcast_if_small(negative_items), ITEM, "left_semi")
+    candidates = kept.join(negative_items, ITEM, "left_semi")
     medians = exact_median_by_key(candidates, ITEM, "item_price")
-    return kept.join(broadcast_if_small(medians), ITEM, "left").withColumn(
+    return kept.join(medians, ITEM, "left").withColumn(
         "item_price", F.when(F.col("item_price") < 0, F.col("median")).otherwise(F.col("item_price"))
     ).drop("median")
 

@@ -6,7 +6,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Largest number of rows a derived table may have to be broadcast.  Every use
 # site counts the table first; above this bound the join falls back to a
@@ -50,13 +49,8 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (stops counting early)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking its row count."""
-    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
+    """True when ``df`` has at most ``max_rows`` rows."""
+    return df.count() <= max_rows
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
