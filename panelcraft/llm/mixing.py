@@ -1,9 +1,10 @@
-"""Mixes sources to target weights by Sainte-Lague apportionment of equal word blocks.
+"""Mixes sources to target weights by Sainte-Lague apportionment of its words.
 
-The mix is as large as the corpus and is cut into equal blocks.  Sources get whole
-blocks by highest quotients of their targets, and each source's blocks are dealt to
-its shards in the same way.  A shard lays its documents out in seeded order and gives
-its first blocks to the mix, starting again from the front when it owes more than it has.
+The mix is as large as the corpus.  Sources get its words by highest quotients of their
+targets, and each source's words are dealt to its shards in the same way.  A shard lays
+its documents out in seeded order and gives its first words to the mix, starting again
+from the front when it owes more than it has.  Single words are dealt at any size of the
+corpus, so small sources keep their share beside large ones.
 """
 
 from __future__ import annotations
@@ -14,8 +15,6 @@ from pyspark.sql import functions as F
 from panelcraft.llm.tables import read, stored
 from panelcraft.session import materialize
 
-#: Blocks that the whole mix is divided into (a block holds one word at least).
-BLOCKS = 1_000_000
 #: Documents laid out together in one shard of a source.
 SHARD_DOCUMENTS = 20_000
 #: Most passes over one source.
@@ -86,8 +85,7 @@ def mix_to_weights(docs: DataFrame, weights: DataFrame, seed: int = 17) -> DataF
     sources = sources.join(priced, F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source")
     sources = materialize(sources.withColumn("weight", F.coalesce(F.col("weight").cast("double"), F.lit(0.0))).withColumn("source_key", F.struct(F.col("source").isNull().alias("none"), "source")))
     total = sources.agg(F.sum("source_size")).first()[0] or 0
-    block = max(1, total // BLOCKS)
-    sources = apportion(source_targets(sources), [], "target", F.lit(round(total / block)), ["source_key"])
+    sources = apportion(source_targets(sources), [], "target", F.lit(total), ["source_key"])
     sources = stored(sources.withColumn("_shards", F.ceil(F.col("_documents") / SHARD_DOCUMENTS)), "source_quotas")
 
     place = F.xxhash64(F.lit(seed), "doc_id")
@@ -98,7 +96,7 @@ def mix_to_weights(docs: DataFrame, weights: DataFrame, seed: int = 17) -> DataF
     shards = stored(apportion(shards, ["source_key"], "shard_size", F.col("source_quota"), ["cell"]).select("cell", "shard_size", "quota"), "shard_quotas")
 
     layout = Window.partitionBy("cell").orderBy(place, "doc_id").rowsBetween(Window.unboundedPreceding, -1)
-    owed = F.least(F.col("quota") * block, MOST_PASSES * F.col("shard_size"))
+    owed = F.least(F.col("quota"), MOST_PASSES * F.col("shard_size"))
     passes = F.when(F.col("shard_size") > 0, F.floor(owed / F.col("shard_size"))).otherwise(0)
     rest = owed - passes * F.col("shard_size") - F.coalesce(F.sum("size").over(layout), F.lit(0))
     return (

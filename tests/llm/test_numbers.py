@@ -40,3 +40,13 @@ def test_mix_comes_near_its_targets(spark):
     assert (abs(sums.taken - sums.target) <= 2 + 0.01 * sums.target).all()
     assert abs(sums.target.sum() - mix["size"].sum()) < 1
     assert mixing.mix_to_weights(docs.limit(0), mixing.tiered_weights(docs)).count() == 0
+
+
+def test_small_sources_keep_their_share_of_a_large_mix(spark):
+    large = spark.range(12).selectExpr("id AS doc_id", "'large' AS source", "repeat('a ', 1000000) AS text")
+    small = spark.createDataFrame([(100, "one", "word"), (101, "seven", "word " * 7)], large.schema)
+    docs = large.union(small)
+    weights = spark.createDataFrame([("large", 1.0), ("one", 1.0), ("seven", 1.0)], "source string, weight double")
+    taken = {r["doc_id"]: r["taken"] for r in mixing.mix_to_weights(docs, weights).collect()}
+    assert (taken[100], taken[101]) == (3, 21)
+    assert sum(taken.values()) == 12_000_008
