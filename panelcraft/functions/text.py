@@ -19,6 +19,11 @@ def strip_ws(c: Column) -> Column:
     return F.regexp_replace(c, rf"^{_WS}+|{_WS}+$", "")
 
 
+def remove_ws(c: Column) -> Column:
+    """Remove white space of every kind, also inside the text."""
+    return F.regexp_replace(c, rf"{_WS}+", "")
+
+
 def extract_title(name: Column) -> Column:
     """Honorific between the first comma and the next dot, stripped.
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, IntegerType
 
-from panelcraft.functions.text import strip_ws
+from panelcraft.functions.text import remove_ws
 from panelcraft.operators.buildings import AGE_BANDS, age_band_counts, parse_years
 from panelcraft.operators.ranking import zero_based_row_number
 from panelcraft.session import scratch_path
@@ -47,16 +47,17 @@ def building_age_report(spark: SparkSession, base_dir: str, out_path: str | None
 
 
 def name_key(c):
-    """Matching key for company names: white space stripped, full-width brackets
-    and spaces folded to their ASCII forms."""
-    return strip_ws(F.translate(c, "（）　", "() "))
+    """Matching key for company names: all white space removed, full-width brackets
+    folded to their ASCII forms."""
+    return remove_ws(F.translate(c, "（）", "()"))
 
 
 def match_report_by_name(report: DataFrame, names: DataFrame, name_col: str = "tmp") -> DataFrame:
     """Attach report counts to each listed name, exact match first, then by key.
 
-    Every listed name appears at least once; a name shared by several report
-    rows yields one row per report row; unmatched names keep NULL counts.
+    Every row of ``names`` appears at least once, with all its columns; a name shared
+    by several report rows yields one row per report row; unmatched names keep NULL
+    counts.
     """
     counts = [n for n, _, _ in AGE_BANDS]
     rep = report.select(
@@ -68,18 +69,20 @@ def match_report_by_name(report: DataFrame, names: DataFrame, name_col: str = "t
     known, unknown = listed.where("_written is not null"), listed.where("_written is null")
     exact = known.join(rep.drop("_key"), F.col("_written") == F.col("company_name")).withColumn("match", F.lit("exact"))
     by_key = unknown.join(rep, "_key", "left").withColumn("match", F.when(F.col("company_name").isNull(), "none").otherwise("normalised"))
-    columns = [name_col, "company_name", "company_id", *counts, "match"]
+    columns = [*names.columns, "company_name", "company_id", *counts, "match"]
     return exact.select(*columns).unionByName(by_key.select(*columns))
 
 
 def company_report_match(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Age report matched by name to the company list's own distinct names.
+    """Age report matched by name to the company directory, a second list without codes.
 
-    Shows how names written differently (spacing, full-width brackets) and
-    names shared by two codes resolve against the report.
+    Each entry keeps its id, so names listed twice stay apart, and its superior company.
+    ``listed_name`` is the name as the directory writes it.
     """
-    names = read_table(spark, base_dir, "companies").select(F.col("company_name").alias("tmp")).distinct()
-    return match_report_by_name(age_report(spark, base_dir), names)
+    entries = read_table(spark, base_dir, "company_directory").select(
+        "entry_id", F.col("tmp").alias("superior"), F.col("company_name").alias("listed_name")
+    )
+    return match_report_by_name(age_report(spark, base_dir), entries, "listed_name")
 
 
 # ---- DuckDB statements for the tests ---------------------------------

@@ -43,6 +43,7 @@ SCHEMAS: dict[str, StructType] = {
         ("Embarked", S),
     ),
     "companies": _schema(("id", L), ("company_id", L), ("company_name", S)),
+    "company_directory": _schema(("entry_id", L), ("tmp", S), ("company_name", S)),
     "buildings": _schema(("building_id", L), ("PID", L), ("FD_VALUE", S)),
 }
 

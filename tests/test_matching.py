@@ -5,7 +5,7 @@ from __future__ import annotations
 from panelcraft.operators.buildings import AGE_BANDS
 from panelcraft.operators.panel import load_sales_tables
 from panelcraft.operators.passengers import one_hot_long
-from panelcraft.plans.buildings import match_report_by_name
+from panelcraft.plans.buildings import company_report_match, match_report_by_name
 from panelcraft.plans.forecast import content_key
 
 
@@ -22,6 +22,24 @@ def test_a_name_written_alike_wins_over_its_other_spellings(spark):
     ])
 
 
+def test_every_directory_entry_gets_its_counts(spark, tmp_path):
+    tables = {
+        "companies": ([(1, 10, "甲（乙） "), (2, 20, "丙丁")], "id long, company_id long, company_name string"),
+        "buildings": ([(1, 10, "2015"), (2, 20, "1999"), (3, 20, "1998年")], "building_id long, PID long, FD_VALUE string"),
+        "company_directory": (
+            [(0, "总", "丙丁"), (1, None, "丙 丁"), (2, None, "丙丁"), (3, None, "　甲(乙)"), (4, None, "戊")],
+            "entry_id long, tmp string, company_name string",
+        ),
+    }
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    got = company_report_match(spark, str(tmp_path)).orderBy("entry_id").collect()
+    assert [(r["entry_id"], r["superior"], r["company_id"], r["year_10"], r["year_30"], r["match"]) for r in got] == [
+        (0, "总", 20, 0, 2, "exact"), (1, None, 20, 0, 2, "normalised"), (2, None, 20, 0, 2, "exact"),
+        (3, None, 10, 1, 0, "normalised"), (4, None, None, None, None, "none"),
+    ]
+
+
 def test_one_hot_covers_every_level_and_nulls(spark):
     df = spark.createDataFrame([(1, "a", None), (2, "b", "x"), (3, None, "x")], "PassengerId long, Sex string, Deck string")
     got = {(r["PassengerId"], r["feature"]): r["value"] for r in one_hot_long(df, ["Sex", "Deck"]).collect()}
