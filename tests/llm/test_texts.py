@@ -113,6 +113,21 @@ def test_backoff_probabilities_sum_to_one(spark):
     assert all(np.isfinite(r["score"]) for r in scores.values())
 
 
+def test_scores_depend_on_two_words_before(spark):
+    train = ["a b c", "x b d"] * 3 + ["c", "d a"]
+    words = [*"abcdx", "never"]
+    asked = [f"{x} {y} {z}" for x in "abx" for y in "abx" for z in words] + [f"{x} {y}" for x in "abx" for y in "abx"]
+    docs = spark.createDataFrame([(i, t, i < len(train)) for i, t in enumerate(train + asked)], "id long, text string, learn boolean")
+    p = {r["gram"]: r["p"] for r in katz.ngram_tables(docs, 3)[0].collect()}
+    for x in "abx":
+        for y in "abx":
+            grams = katz._grams(pa.array([f"{x} {y} {z}" for z in words] + [f"{x} {y}"]), 3)[1][2].view(np.int64)
+            after = [grams[4 * k + 2] for k in range(len(words))] + [grams[-1]]  # each word, then the end
+            assert sum(p[g] for g in after) == pytest.approx(1)
+    scores = {(train + asked)[r["id"]]: r["score"] for r in katz.score_texts(docs).collect()}
+    assert scores["a b c"] > scores["x b c"] + 0.1
+
+
 def test_main_text_leaves_out_what_surrounds_it(spark):
     page = (
         "<html><head><title>no</title><script>var t='</p>'</script></head><body><nav><a href=x>no</a></nav><div class=\"ad\">no</div>"
