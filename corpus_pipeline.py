@@ -2,7 +2,7 @@
 
 The stages drop documents of poor quality, then those that break the quality rules, leave
 one document of each near-duplicate group, mix the sources to their weights and encode
-the texts.  Every stage's result is a Parquet table that the next one reads, so a lost
+the texts.  Documents without an id get one from their text.  Every stage's result is a Parquet table that the next one reads, so a lost
 executor never costs more than the stage that runs.
 """
 
@@ -15,6 +15,12 @@ from panelcraft.llm import byte_bpe, mixing, near_dedup, quality_classifier, qua
 from panelcraft.llm.tables import read, stored
 
 
+def _named(docs: DataFrame) -> DataFrame:
+    """``docs`` where those without an id have one made from their text, so equal texts share it."""
+    own = F.xxhash64(F.lit("document"), "text").cast(docs.schema["doc_id"].dataType)
+    return docs.withColumn("doc_id", F.coalesce("doc_id", own))
+
+
 def _keep(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Rows of ``docs`` whose document is kept."""
     return docs.join(verdicts.where("kept").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
@@ -22,18 +28,20 @@ def _keep(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
+    docs = _named(docs)
     return _keep(docs, quality_classifier.classify(docs, read(spark, sf_dir, "labels"), F.col("source"), F.col("lang")))
 
 
 def within_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules; all documents labelled as good are the trusted texts."""
     trusted = quality_rules.trusted_texts(read(spark, sf_dir, "documents"), read(spark, sf_dir, "labels"))
+    docs = _named(docs)
     return _keep(docs, quality_rules.apply_rules(docs, trusted))
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each near-duplicate group."""
-    return near_dedup.drop_near_duplicates(docs)
+    return near_dedup.drop_near_duplicates(_named(docs))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -230,6 +230,9 @@ def document_copies(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document left of each near-duplicate group."""
+    """``docs`` with one row left of each near-duplicate group.
+
+    Rows that share an id are one document.  Those with a null id are left out.
+    """
     kept = near_duplicate_groups(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
