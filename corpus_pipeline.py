@@ -50,9 +50,11 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each document."""
-    ids = docs.select("doc_id", "source", byte_bpe.encode("text", byte_bpe.rank_file()).alias("ids"))
-    return ids.withColumn("n_tokens", F.size("ids").cast("long"))
+    """Token ids of each document; ``restored`` says whether they decode to the text's own bytes."""
+    path = byte_bpe.rank_file()
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    ids = docs.select("doc_id", "source", text.alias("_text"), byte_bpe.encode("text", path).alias("ids"))
+    return ids.select("doc_id", "source", "ids", F.size("ids").cast("long").alias("n_tokens"), (byte_bpe.decode("ids", path) == F.col("_text")).alias("restored"))
 
 
 STAGES = [

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import corpus_pipeline
+from panelcraft.llm import byte_bpe
 
 SCHEMA = "doc_id long, text string, lang string, source string"
 
@@ -21,3 +22,11 @@ def test_repeated_rows_and_missing_ids_leave_one_row_each(spark, tmp_path):
     left = corpus_pipeline.without_copies(spark, docs, str(tmp_path)).collect()
     assert sorted(r["text"] for r in left) == sorted(prose(k) for k in (0, 100, 200, 300))
     assert all(r["doc_id"] is not None for r in left)
+
+
+def test_ids_decode_to_the_text(spark, tmp_path, monkeypatch):
+    docs = spark.createDataFrame([(i, t, "en", "site") for i, t in enumerate(["it's 5 o'clock, 你好!!", "", None])], SCHEMA)
+    assert [r["restored"] for r in corpus_pipeline.encoded(spark, docs, str(tmp_path)).collect()] == [True] * 3
+    whole = byte_bpe.decode
+    monkeypatch.setattr(byte_bpe, "decode", lambda ids, path: whole("ids", path).substr(2, 100))
+    assert [r["restored"] for r in corpus_pipeline.encoded(spark, docs, str(tmp_path)).collect()] == [False, True, True]
