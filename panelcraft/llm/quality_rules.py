@@ -12,7 +12,6 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcraft.llm.labelled import labelled_sample
 from panelcraft.llm.tables import read, stored
 
 LEAST_WORDS, MOST_REPEATED_PERCENT, WINDOW = 20, 30, 8
@@ -117,5 +116,7 @@ def document_rules(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def trusted_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Documents labelled as good quality, from a bounded sample of the labels."""
-    return labelled_sample(docs.select("doc_id", "text"), labels).where("_label = 1").drop("_label")
+    """All documents labelled as good quality; an id labelled twice counts with its lower label."""
+    good = labels.select("doc_id", F.col("quality").cast("int").alias("quality")).dropna().groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    good = stored(good.where("quality = 1").select("doc_id"), "trusted_ids")  # so that Spark knows their size and shuffles texts only for many
+    return docs.select("doc_id", "text").join(good, "doc_id", "left_semi")

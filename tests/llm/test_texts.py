@@ -54,6 +54,12 @@ def test_rules_drop_what_trusted_texts_lack(spark):
     assert kept == set(range(40))
 
 
+def test_every_text_labelled_as_good_is_trusted(spark):
+    docs = spark.range(25_000).selectExpr("id AS doc_id", "'text' AS text")
+    known = docs.selectExpr("doc_id", "int(doc_id % 10 > 0) AS quality").union(labels(spark, [(1, 0), (2, None), (None, 1)]))
+    assert quality_rules.trusted_texts(docs, known).count() == 22_499
+
+
 def test_classifier_separates_held_out_documents(spark):
     rows = [(i, ("calm words follow each other. " * 5) + str(i) if i % 4 else "WIN!! $$$ CASH!! *** " * 6, f"s{i % 5}", "en") for i in range(200)] + [(900, None, None, None), (901, "", "s1", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
