@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelcraft.session import materialize, shuffle_partitions
+
 
 def column_profile(df: DataFrame, table_name: str) -> DataFrame:
     """Per column: type, row count, non-NULL count, has-gaps flag, exact distinct count.
@@ -38,17 +40,37 @@ def column_profile(df: DataFrame, table_name: str) -> DataFrame:
     )
 
 
+def exact_median(df: DataFrame, column: str) -> float | None:
+    """Median of the non-NULL values of one column, None without any.
+
+    Distinct values with their counts are range-partitioned.  The partitions' row counts
+    tell which of them hold the middle rows, and only those are sorted.
+    """
+    counts = df.where(F.col(column).isNotNull()).groupBy(F.col(column).cast("double").alias("value")).count()
+    ranged = materialize(counts.repartitionByRange(shuffle_partitions(df.sparkSession), "value")).withColumn("_pid", F.spark_partition_id())
+    sizes = sorted((r["_pid"], r["n"]) for r in ranged.groupBy("_pid").agg(F.sum("count").alias("n")).collect())
+    total = sum(n for _, n in sizes)
+    middle, before = [], 0
+    for pid, n in sizes:
+        for position in ((total - 1) // 2, total // 2):
+            if before <= position < before + n:
+                upto = F.sum("count").over(Window.partitionBy("_pid").orderBy("value"))
+                found = ranged.where(F.col("_pid") == pid).withColumn("_upto", upto).where(F.col("_upto") > position - before)
+                middle.append(found.agg(F.min("value")).first()[0])
+        before += n
+    return sum(middle) / 2 if middle else None
+
+
 def numeric_stats(df: DataFrame, column: str, label: str | None = None) -> DataFrame:
     """n, mean, exact median, max and population standard deviation of one column.
 
-    The exact median keeps one counter per distinct value, so its memory grows
-    with the number of distinct values, not with the row count.
+    No task holds all distinct values; the median is found when this is called.
     """
     c = F.col(column)
     return df.where(c.isNotNull()).agg(
         F.count(c).alias("n"),
         F.avg(c).alias("mean"),
-        F.median(c).alias("median"),
+        F.lit(exact_median(df, column)).cast("double").alias("median"),
         F.max(c).cast("double").alias("max"),
         F.stddev_pop(c).alias("std_pop"),
     ).select(F.lit(label or column).alias("column_name"), "*")

@@ -9,6 +9,7 @@ import statistics
 from pyspark.sql import functions as F
 
 from panelcraft.functions.text import earliest_year
+from panelcraft.operators.profile import numeric_stats
 from panelcraft.operators.ranking import zero_based_row_number
 from panelcraft.plans.sales_ingest import exact_median_by_key
 
@@ -40,3 +41,12 @@ def test_earliest_year_matches_a_regex_scan(spark):
     for i, t in enumerate(texts):
         runs = [int(x) for x in re.findall(r"[0-9]{4}", t)]
         assert got[i] == (min(runs) if runs else None)
+
+
+def test_median_is_found_without_one_counter_for_all_values(spark):
+    for values in ([], [None], [3.0], [1.0, 2.0], [5.0, 1.0, 1.0, None, 9.0], [float(k * k % 101) for k in range(500)]):
+        df = spark.createDataFrame([(v,) for v in values], "v double")
+        stats = numeric_stats(df, "v")
+        known = [v for v in values if v is not None]
+        assert stats.first()["median"] == (statistics.median(known) if known else None)
+        assert "median(" not in stats._jdf.queryExecution().toString()
