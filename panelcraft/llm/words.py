@@ -1,8 +1,8 @@
 """Finds and hashes the words of many texts at once with numpy.
 
-A word is a run of bytes other than space and the controls 0x09 to 0x0D.  Those
-bytes never occur inside a multi-byte UTF-8 character, so the scan works on the
-bytes of an Arrow string column without decoding them.
+A word is a run of bytes other than the separators, by default space and the controls
+0x09 to 0x0D.  Those bytes never occur inside a multi-byte UTF-8 character, so the scan
+works on the bytes of an Arrow string column without decoding them.
 """
 
 from __future__ import annotations
@@ -15,16 +15,18 @@ import pyarrow as pa
 import pyarrow.compute
 
 #: Bytes of text and number of texts handled together; bounds a task's memory.
-PIECE_BYTES, PIECE_ROWS = 2 << 20, 4096
+PIECE_BYTES, PIECE_ROWS = 1 << 20, 4096
 
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
+#: All ASCII characters but letters and digits.
+NOT_ALPHANUMERIC = np.array([b < 0x80 and not chr(b).isalnum() for b in range(256)])
 _LOWER = np.arange(256)
 _LOWER[65:91] += 32
 _BYTE = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BYTE_LOWER = _BYTE[_LOWER]
 _BASE = 0x9E3779B97F4A7C15
-_powers = np.ones(1, np.uint64), np.ones(1, np.uint64)
+_STEP = 4096  # powers are products of two small tables, so long texts need no large ones
 
 
 class Words(NamedTuple):
@@ -77,24 +79,28 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
+def _powers_of(base: int, n: int) -> np.ndarray:
+    """The powers 0 to n - 1 of ``base``."""
+    return np.multiply.accumulate(np.concatenate([np.ones(1, np.uint64), np.full(n - 1, base, np.uint64)]))
+
+
+_LOW, _LOW_INVERSE = (_powers_of(b, _STEP) for b in (_BASE, pow(_BASE, -1, 2**64)))
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, table: np.ndarray = _BYTE) -> np.ndarray:
     """64-bit hashes of byte ranges, equal for equal bytes wherever they stand."""
-    global _powers
-    if len(_powers[0]) <= len(data):
-        n = 2 * len(data) + 1
-        _powers = tuple(
-            np.multiply.accumulate(np.concatenate([np.ones(1, np.uint64), np.full(n, b, np.uint64)]))
-            for b in (_BASE, pow(_BASE, -1, 2**64))
-        )
+    n = len(data) // _STEP + 1
+    high, high_inverse = (_powers_of(pow(_BASE, k, 2**64), n) for k in (_STEP, -_STEP))
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(table[data] * _powers[0][: len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _powers[1][starts] + (ends - starts).astype(np.uint64))
+    np.cumsum(table[data] * np.multiply.outer(high, _LOW).reshape(-1)[: len(data)], out=sums[1:])
+    back = high_inverse[starts // _STEP] * _LOW_INVERSE[starts % _STEP]
+    return mix((sums[ends] - sums[starts]) * back + (ends - starts).astype(np.uint64))
 
 
-def find_words(texts: pa.Array, lower: bool = True) -> Words:
+def find_words(texts: pa.Array, lower: bool = True, separators: np.ndarray = SPACE) -> Words:
     """All words of ``texts`` with their hashes; ``lower`` ignores the case of A to Z."""
     data, offsets = text_bytes(texts)
-    space = SPACE[data]
+    space = separators[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     before, after = edge[:-1].copy(), edge[1:].copy()
