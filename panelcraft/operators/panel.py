@@ -354,19 +354,26 @@ def _trend(lagged: list[Column], base: Column) -> Column:
     return first_non_null([relative_delta(x, base) for x in lagged], 0.0)
 
 
-def price_trend_column(lags=TREND_LAGS) -> Column:
-    """Item's lagged monthly mean price against its all-time mean price."""
+def _baseline_rows(window: Window, past_only: bool) -> Window:
+    """The rows that a trend is measured against: all of the window, or those of earlier periods."""
+    if past_only:
+        return window.rangeBetween(Window.unboundedPreceding, -1)
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
+def price_trend_column(lags=TREND_LAGS, past_only: bool = False) -> Column:
+    """Item's lagged monthly mean price against its mean price of all periods, or of earlier ones."""
     per_month = item_period()
-    all_time = whole_item()
+    all_time = _baseline_rows(item_window(), past_only)
     month_price = F.try_divide(F.sum("price_sum").over(per_month), F.sum("price_n").over(per_month))
     base = F.try_divide(F.sum("price_sum").over(all_time), F.sum("price_n").over(all_time))
     return _trend([lag_by_period(month_price, k) for k in lags], base).alias("delta_price_lag")
 
 
-def item_sales_trend_column(lags=TREND_LAGS) -> Column:
-    """Item's lagged mean monthly count against its all-time mean count."""
+def item_sales_trend_column(lags=TREND_LAGS, past_only: bool = False) -> Column:
+    """Item's lagged mean monthly count against its mean count of all periods, or of earlier ones."""
     month_mean = F.avg(TARGET).over(item_period())
-    base = F.avg(TARGET).over(whole_item())
+    base = F.avg(TARGET).over(_baseline_rows(item_window(), past_only))
     return _trend([lag_by_period(month_mean, k) for k in lags], base).alias("delta_cnt_month_lag")
 
 
@@ -379,9 +386,9 @@ def past_only_item_sales_trend_column(horizon: int = HORIZON, lags=TREND_LAGS) -
     return _trend([lag_by_period(month_mean, k) for k in lags], base).alias("delta_cnt_month_lag_past")
 
 
-def pair_sales_trend_column(lags=TREND_LAGS) -> Column:
-    """Pair's own lagged count against the pair's all-time mean count."""
-    base = F.avg(TARGET).over(whole_pair())
+def pair_sales_trend_column(lags=TREND_LAGS, past_only: bool = False) -> Column:
+    """Pair's own lagged count against the pair's mean count of all periods, or of earlier ones."""
+    base = F.avg(TARGET).over(_baseline_rows(pair_window(), past_only))
     return _trend([lag_by_period(TARGET, k) for k in lags], base).alias("delta2_cnt_month_lag")
 
 

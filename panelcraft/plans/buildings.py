@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, IntegerType
 
-from panelcraft.functions.text import remove_ws
-from panelcraft.operators.buildings import AGE_BANDS, age_band_counts, parse_years
+from panelcraft.functions.text import earliest_year, remove_ws
+from panelcraft.operators.buildings import AGE_BANDS, LITERAL_YEARS, age_band_counts, parse_years
 from panelcraft.operators.ranking import zero_based_row_number
 from panelcraft.session import scratch_path
 from panelcraft.sources.csv_io import read_csv, write_csv
@@ -46,6 +46,18 @@ def building_age_report(spark: SparkSession, base_dir: str, out_path: str | None
     return write_report(age_report(spark, base_dir), path)
 
 
+def building_report_exclusions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Buildings that the age report leaves out, with what each lacks: a known owner, a year or both."""
+    owners = read_table(spark, base_dir, "companies").select(F.col("company_id").alias("PID")).distinct()
+    found = read_table(spark, base_dir, "buildings").join(owners.withColumn("_known", F.lit(True)), "PID", "left")
+    lacking = found.select(
+        "building_id", "PID", "FD_VALUE",
+        F.col("_known").isNull().alias("owner_unknown"),
+        earliest_year(F.col("FD_VALUE"), LITERAL_YEARS).isNull().alias("year_unknown"),
+    )
+    return lacking.where(F.col("owner_unknown") | F.col("year_unknown"))
+
+
 def name_key(c):
     """Matching key for company names: all white space removed, full-width brackets
     folded to their ASCII forms."""
@@ -107,3 +119,11 @@ SELECT CAST(ROW_NUMBER() OVER (ORDER BY c.id) - 1 AS INTEGER) AS row_num, c.comp
 FROM companies c LEFT JOIN a ON a."PID" = c.company_id
 GROUP BY c.id, c.company_id, c.company_name
 """
+
+BUILDING_REPORT_EXCLUSIONS_SQL = "WITH yy AS (" + BUILDING_YEAR_PARSE_SQL + """),
+r AS (SELECT b.building_id, b."PID", b."FD_VALUE",
+             b."PID" IS NULL OR b."PID" NOT IN (SELECT company_id FROM companies WHERE company_id IS NOT NULL) AS owner_unknown,
+             NOT EXISTS (SELECT 1 FROM yy WHERE yy.building_id = b.building_id AND yy.year IS NOT NULL) AS year_unknown
+      FROM buildings b)
+SELECT * FROM r WHERE owner_unknown OR year_unknown
+"""

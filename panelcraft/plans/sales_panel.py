@@ -171,9 +171,13 @@ ALL_STEMS = list(GROUP_MEANS)
 
 
 def build_feature_panel(sp: SalesPanel, stems: list[str] | None = None,
-                        with_last_sale: bool = True) -> DataFrame:
+                        with_last_sale: bool = True, past_only: bool = False) -> DataFrame:
     """Full feature panel: target lags, lagged group means, three trends,
-    first-seen, periods since last sale, calendar and dimension codes."""
+    first-seen, periods since last sale, calendar and dimension codes.
+
+    With ``past_only`` the trends' baselines leave out the row's own period and later
+    ones, so that nothing in a row was unknown before its period.
+    """
     stems = ALL_STEMS if stems is None else stems
     df = sp.with_group_means(sp.attached, stems)
     cols = [
@@ -181,9 +185,9 @@ def build_feature_panel(sp: SalesPanel, stems: list[str] | None = None,
         "shop_city_code", "shop_type_code",
         *target_lag_columns(),
         *group_mean_lag_columns(stems),
-        price_trend_column(),
-        item_sales_trend_column(),
-        pair_sales_trend_column(),
+        price_trend_column(past_only=past_only),
+        item_sales_trend_column(past_only=past_only),
+        pair_sales_trend_column(past_only=past_only),
         *first_seen_columns(),
         *calendar_columns(),
     ]
