@@ -8,7 +8,9 @@ Each other distinct pre-token is merged with a heap over its linked bytes.
 from __future__ import annotations
 
 import base64
+import hashlib
 import os
+from collections.abc import Iterator
 from functools import cache
 from heapq import heapify, heappop, heappush
 
@@ -17,14 +19,18 @@ import pyarrow as pa
 import pyarrow.compute
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, LongType
 
 from panelcraft.llm.characters import LETTER, OTHER, WHITE, classes, code_points
 from panelcraft.llm.tables import read
 from panelcraft.llm.words import mix, pieces, span_hashes
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
-#: Merged pre-tokens remembered by one Python process; the store starts anew beyond this.
-REMEMBERED = 500_000
+#: Bytes of text encoded at once.  Intermediate arrays take some 50 times as much.
+PIECE_BYTES = 256 << 10
+#: Merged pre-tokens that one Python process remembers, and the longest of them in bytes.  The
+#: store starts anew when it is full, so it takes some 30 MB.
+REMEMBERED, LONGEST_REMEMBERED = 200_000, 32
 _merged: dict[str, dict[bytes, bytes]] = {}
 
 
@@ -166,13 +172,15 @@ def encode_texts(texts: pa.Array, words: Vocabulary) -> pa.Array:
     ids = words.find(hashes, np.diff(at))
     missing = np.flatnonzero(ids < 0)
     _, sample, which = np.unique(hashes[missing], return_index=True, return_inverse=True)
-    if len(known) + len(sample) > REMEMBERED:
-        known.clear()
     raw, merged = data.tobytes(), []
     for i in missing[sample]:
         token = raw[at[i] : at[i + 1]]
         if (found := known.get(token)) is None:
-            found = known[token] = words.merge(token)
+            found = words.merge(token)
+            if len(token) <= LONGEST_REMEMBERED:
+                if len(known) >= REMEMBERED:
+                    known.clear()
+                known[token] = found
         merged.append(found)
     sizes = np.ones(len(ids), np.int64)
     lengths = np.array([len(m) // 4 for m in merged], np.int64)
@@ -200,7 +208,7 @@ def encode(text: Column | str, path: str) -> Column:
 
     def run(texts: pa.Array) -> pa.Array:
         batch = pa.RecordBatch.from_arrays([texts], ["text"])
-        return pa.concat_arrays([encode_texts(p.column("text"), words) for p in pieces(batch, "text")] or [pa.array([], pa.list_(pa.int32()))])
+        return pa.concat_arrays([encode_texts(p.column("text"), words) for p in pieces(batch, "text", PIECE_BYTES)] or [pa.array([], pa.list_(pa.int32()))])
 
     return F.arrow_udf(run, "array<int>")(text)
 
@@ -232,13 +240,49 @@ def rank_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], RANK_FILE)
 
 
+def _coded(batches: Iterator[pa.RecordBatch], words: Vocabulary) -> Iterator[tuple[pa.RecordBatch, pa.Array, pa.Array]]:
+    """(rows, their token ids, the bytes that these decode to), a little text at a time."""
+    for batch in batches:
+        for piece in pieces(batch, "text", PIECE_BYTES):
+            ids = encode_texts(piece.column("text"), words)
+            yield piece, ids, decode_ids(ids, words)
+
+
+def encode_rows(docs: DataFrame, path: str) -> DataFrame:
+    """``docs`` with ``ids`` in place of the text, ``n_tokens`` and ``restored``.
+
+    ``restored`` says whether the ids decode to the text's own bytes.  A null text is an empty one.
+    """
+    words = vocabulary(path)
+    kept = [c for c in docs.columns if c not in ("text", "ids", "n_tokens", "restored")]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece, ids, decoded in _coded(batches, words):
+            texts = pa.compute.fill_null(piece.column("text").cast(pa.binary()), b"")
+            sizes = pa.compute.list_value_length(ids).cast(pa.int64())
+            yield pa.RecordBatch.from_arrays([*map(piece.column, kept), ids, sizes, pa.compute.equal(texts, decoded)], [*kept, "ids", "n_tokens", "restored"])
+
+    schema = docs.select(*kept).schema.add("ids", ArrayType(IntegerType())).add("n_tokens", LongType()).add("restored", BooleanType())
+    return docs.select(*kept, "text").mapInArrow(run, schema)
+
+
+def _digests(words: Vocabulary):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        digest = lambda parts: pa.array([hashlib.sha256(p).hexdigest() for p in parts], pa.string())
+        for piece, ids, decoded in _coded(batches, words):
+            sizes = np.asarray(pa.compute.list_value_length(ids)).astype(np.int64)
+            ends, data = 4 * np.cumsum(sizes), memoryview(np.ascontiguousarray(ids.flatten(), "<i4").tobytes())
+            packed_ids = (data[end - 4 * size : end] for end, size in zip(ends, sizes))
+            yield pa.RecordBatch.from_arrays(
+                [piece.column("doc_id"), pa.array(sizes), digest(packed_ids), digest(d.as_buffer() for d in decoded)],
+                ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
+            )
+
+    return run
+
+
 def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Token counts of all documents, with digests of the ids and of the bytes they decode to."""
-    path = rank_file()
-    docs = read(spark, base_dir, "documents").select("doc_id", encode("text", path).alias("ids"))
-    return docs.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(packed("ids"), 256).alias("ids_sha256"),
-        F.sha2(decode("ids", path), 256).alias("decoded_sha256"),
-    )
+    docs = read(spark, base_dir, "documents").select("doc_id", "text")
+    schema = f"doc_id {dict(docs.dtypes)['doc_id']}, n_tokens long, ids_sha256 string, decoded_sha256 string"
+    return docs.mapInArrow(_digests(vocabulary(rank_file())), schema)

@@ -50,14 +50,14 @@ class Words(NamedTuple):
         return np.repeat(np.arange(len(self.first) - 1), self.counts)
 
 
-def pieces(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
+def pieces(batch: pa.RecordBatch, column: str, most: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows with a bounded amount of text (one row at least)."""
     sizes = np.asarray(pa.compute.fill_null(pa.compute.binary_length(batch.column(column)), 0))
     ends = np.cumsum(sizes, dtype=np.int64)
     at = 0
     while at < len(ends):
         done = ends[at - 1] if at else 0
-        to = max(at + 1, int(np.searchsorted(ends, done + PIECE_BYTES, "right")))
+        to = max(at + 1, int(np.searchsorted(ends, done + most, "right")))
         to = min(to, at + PIECE_ROWS)
         yield batch.slice(at, to - at)
         at = to
