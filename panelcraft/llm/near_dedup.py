@@ -27,6 +27,9 @@ SHINGLE_WORDS = 5
 BUCKETS, ROWS_PER_BAND, MANTISSA_BITS = 128, 4, 10
 HASH_BITS = 52  # of a shingle; the other bits of a 64-bit key hold the document's place in its piece
 VALUE_BITS = HASH_BITS - 7
+#: Members up to which a bucket's pairs are listed.  Larger buckets are compared in blocks, each of at
+#: most about so many members and shingles, and so many columns at a time.
+LISTED, BLOCK_MEMBERS, BLOCK_SHINGLES, BLOCK_COLUMNS = 16, 256, 500_000, 4096
 #: Chance that two unrelated registers agree, for sets of like size.
 COLLISION = 0.169919487159739 * 2.0**-MANTISSA_BITS
 #: For every bucket, the order in which an empty one borrows from the others.
@@ -159,6 +162,65 @@ def _possible_members(placed: DataFrame, sets: DataFrame, percent: int) -> DataF
     return placed.join(smallest, "bucket").where((100 + percent) * F.col("common") >= percent * (F.col("size") + F.col("smallest"))).drop("smallest")
 
 
+def _block_links(percent: int):
+    """Links that join the components of two blocks of members, at most one fewer than there are components.
+
+    The product of two matrices, members by shingles, gives the size of every intersection.
+    """
+
+    def run(members: pa.Table) -> pa.Table:
+        members = members.combine_chunks()
+        component = np.asarray(members.column("component").combine_chunks().dictionary_encode().indices)
+        sets = members.column("shingles").combine_chunks()
+        size = np.asarray(pa.compute.list_value_length(sets)).astype(np.int64)
+        _, column, times = np.unique(np.asarray(sets.flatten()), return_inverse=True, return_counts=True)
+        row = np.repeat(np.arange(len(size)), size)
+        shared = times[column] > 1
+        column, row = (np.cumsum(times > 1) - 1)[column[shared]], row[shared]
+        own, i, j = (np.asarray(members.column(c)) for c in ("own", "i", "j"))
+        left, right = np.flatnonzero(own == i), np.flatnonzero(own == j)
+        common = np.zeros((len(left), len(right)), np.float32)
+        order = np.argsort(column, kind="stable")
+        column, row = column[order], row[order]
+        for start in range(0, int(column[-1]) + 1 if len(column) else 0, BLOCK_COLUMNS):
+            part = slice(*np.searchsorted(column, [start, start + BLOCK_COLUMNS]))
+            held = np.zeros((len(size), BLOCK_COLUMNS), np.float32)
+            held[row[part], column[part] - start] = 1
+            common += held[left] @ held[right].T
+        linked = 100 * common >= percent * (size[left][:, None] + size[right][None, :] - common)
+        a, b = np.nonzero(linked & (component[left][:, None] != component[right][None, :]))
+        a, b = left[a], right[b]
+        _, first = np.unique(component[a] * np.int64(len(size)) + component[b], return_index=True)
+        root, kept = list(range(len(size))), []
+        for k in first:
+            x, y = component[a[k]], component[b[k]]
+            while root[x] != x:
+                x = root[x]
+            while root[y] != y:
+                y = root[y]
+            if x != y:
+                root[x] = y
+                kept.append(k)
+        ids = members.column("id")
+        return pa.table({"a": ids.take(pa.array(a[kept])), "b": ids.take(pa.array(b[kept]))})
+
+    return run
+
+
+def _crowded_links(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between components that meet in a bucket with many members, without listing its pairs.
+
+    A bucket's members are dealt to blocks, and every two blocks are compared in a task of their
+    own.  Each member is sent once for each block, not once for each other member.
+    """
+    blocks = F.ceil(F.greatest(F.col("n") / BLOCK_MEMBERS, F.col("total") / BLOCK_SHINGLES)).cast("int")
+    dealt = placed.withColumn("blocks", blocks).withColumn("own", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+    dealt = dealt.select("bucket", "id", "component", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    dealt = dealt.select("bucket", "id", "component", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    id_type = dict(placed.dtypes)["id"]
+    return dealt.join(sets, "id").groupBy("bucket", "i", "j").applyInArrow(_block_links(percent), f"a {id_type}, b {id_type}")
+
+
 def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", percent: int = 75) -> DataFrame:
     """Groups of documents whose shingle sets have ``percent`` of their union in common.
 
@@ -172,8 +234,8 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     band's bucket each representative is first compared with the smallest id there.  Where
     that leaves several groups, texts too much of which occurs nowhere else are set aside, as they
     can have no link, and the others are compared with the one that has the least text of its
-    own.  Only representatives that are still apart are then compared with each other, so a
-    large group of copies needs about two comparisons for each copy.
+    own.  Only representatives that are still apart are then compared with each other, in blocks
+    where they are many, so a large group of copies needs about two comparisons for each copy.
     """
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     signed = stored(
@@ -205,11 +267,14 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     links = stored(links.union(_confirmed(second, signatures, sets, percent)), "centre_links")
     groups = connected_components(links)
 
-    placed = stored(_open_buckets(placed.drop("component"), groups), "apart_members")
-    left, right = (placed.select("bucket", *[F.col(c).alias(f"{c}_{n}") for c in ("id", "component", "size", "common")]) for n in "ab")
+    placed = _open_buckets(placed.drop("component"), groups)
+    counts = placed.groupBy("bucket").agg(F.count("*").alias("n"), F.sum("size").alias("total"))
+    placed = stored(placed.join(counts, "bucket"), "apart_members")
+    few, many = placed.where(F.col("n") <= LISTED), placed.where(F.col("n") > LISTED)
+    left, right = (few.select("bucket", *[F.col(c).alias(f"{c}_{n}") for c in ("id", "component", "size", "common")]) for n in "ab")
     within_reach = (100 + percent) * F.least("common_a", "common_b") >= percent * (F.col("size_a") + F.col("size_b"))
     apart = left.join(right, "bucket").where("component_a < component_b").where(within_reach).select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
-    more = stored(_confirmed(apart, signatures, sets, percent), "more_links")
+    more = stored(_confirmed(apart, signatures, sets, percent).union(_crowded_links(many, sets, percent)), "more_links")
     if not more.isEmpty():
         groups = connected_components(links.union(more))
 
