@@ -8,6 +8,7 @@ fixed threshold decides.  Everything runs as SQL functions inside Spark's engine
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ from panelcraft.llm.tables import read, stored
 
 LEAST_WORDS, MOST_REPEATED_PERCENT, WINDOW = 20, 30, 8
 BUCKETS = 10_000
+#: Ids of trusted texts sent to the tasks at once (some 30 MB); more take one pass over the texts for each such slice.
+TRUSTED_AT_ONCE = 1_000_000
 #: N-grams of the raw corpus that the trusted counts start from.
 PRIOR = 1000
 #: Lowest mean log ratio (natural logarithm) of a document that stays.
@@ -116,7 +119,13 @@ def document_rules(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def trusted_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """All documents labelled as good quality; an id labelled twice counts with its lower label."""
+    """All documents labelled as good quality; an id labelled twice counts with its lower label.
+
+    The ids are broadcast in slices of bounded size, so the texts are never shuffled.
+    """
     good = labels.select("doc_id", F.col("quality").cast("int").alias("quality")).dropna().groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    good = stored(good.where("quality = 1").select("doc_id"), "trusted_ids")  # so that Spark knows their size and shuffles texts only for many
-    return docs.select("doc_id", "text").join(good, "doc_id", "left_semi")
+    good = stored(good.where("quality = 1").select("doc_id"), "trusted_ids")
+    slices = max(1, math.ceil(good.count() / TRUSTED_AT_ONCE))
+    within = lambda k: good.where(F.pmod(F.xxhash64("doc_id"), F.lit(slices)) == k)
+    texts = docs.select("doc_id", "text")
+    return reduce(DataFrame.union, [texts.join(F.broadcast(within(k)), "doc_id", "left_semi") for k in range(slices)])
