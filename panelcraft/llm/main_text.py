@@ -1,9 +1,10 @@
 """Main text of web pages by a tree-structured graphical model of the DOM.
 
-Every element is content, stands around it or is apart from it, such as a menu.  The model holds how likely each label is under each label
-of the parent, and how likely an element's tag and names are under its own label.
-Sum-product messages, first up and then down the tree, give each element's
-marginal.  All pages that mark their article train the model.
+Every element is content, stands around it or is apart from it, such as a menu.  The model
+holds how likely each label is under each label of the parent, and how likely an element's
+tag and names are under its own label.  Sum-product messages, first up and then down the
+tree, give each element's marginal.  All pages that mark their article train the model.
+Elements whose tag or name says that they are apart are known in advance, on every page.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ ASIDE_NAMES = {"ad", "ads", "advert", "banner", "breadcrumb", "comment", "commen
 #: Tags and names are told apart by hashes into so many buckets, which bounds the model's size.
 BUCKETS = 4096
 AROUND, CONTENT, APART = LABELS = range(3)
+#: Labels that can stand below each label: content holds no surroundings, and nothing leads back from apart.
+BELOW = {AROUND: LABELS, CONTENT: (CONTENT, APART), APART: (APART,)}
 _CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _SCOPES = {"ul", "ol", "dl", "table", "article", "section", "div", "body", "select", "blockquote"}
 _WHITE = re.compile(r"[\x20\x09-\x0D]+")
@@ -46,6 +49,10 @@ class Page(HTMLParser):
         self.feed(html)
         self.close()
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip ``<![...>`` as browsers do, which take it for a comment up to the next ``>``."""
+        return self.rawdata.find(">", i) + 1 or len(self.rawdata)
+
     def _pop(self, tags: set[str], stop: set[str]) -> None:
         """End the nearest open element of ``tags``, unless one of ``stop`` is nearer."""
         for k in range(len(self.open) - 1, 0, -1):
@@ -85,13 +92,24 @@ class Page(HTMLParser):
     def features(self, k: int) -> list[int]:
         return [zlib.crc32(x.encode()) % BUCKETS for x in (f"<{self.tag[k]}", *self.names[k])]
 
+    def apart(self) -> list[bool]:
+        """Whether each element says itself that it is no part of the article.
+
+        Names of the whole page or of an outermost article, such as "with-sidebar", don't count.
+        """
+        found, nested = [False], [False]
+        for tag, names, parent in zip(self.tag[1:], self.names[1:], self.parent[1:]):
+            nested.append(nested[parent] or self.tag[parent] == "article")
+            whole = tag in ("html", "body", "main") or (tag == "article" and not nested[-1])
+            found.append(tag in ASIDE or not (whole or ASIDE_NAMES.isdisjoint(names)))
+        return found
+
     def labels(self) -> list[int] | None:
         """The label of each element; None for a page that marks no article."""
         if not ARTICLE & set(self.tag):
             return None
         found = [AROUND]
-        for tag, names, parent in zip(self.tag[1:], self.names[1:], self.parent[1:]):
-            aside = tag in ASIDE or not ASIDE_NAMES.isdisjoint(names)
+        for tag, aside, parent in zip(self.tag[1:], self.apart()[1:], self.parent[1:]):
             # Inside an aside nothing turns back to content, not even a nested article such as a comment.
             found.append(APART if aside or found[parent] == APART else CONTENT if tag in ARTICLE else found[parent])
         return found
@@ -121,7 +139,7 @@ class Model:
     """Potentials between parent and child, and of an element's features, from counts."""
 
     def __init__(self, counts: dict[tuple[str, int, int], int]):
-        step = [[counts.get(("step", a, b), 0) + 0.01 for b in LABELS] for a in LABELS]
+        step = [[counts.get(("step", a, b), 0) + 0.01 if b in BELOW[a] else 0.0 for b in LABELS] for a in LABELS]
         self.step = [[x / sum(row) for x in row] for row in step]
         total = [sum(n for (kind, _, b), n in counts.items() if kind == "seen" and b == label) + 1 for label in LABELS]
         self.seen = {f: [(counts.get(("seen", f, b), 0) + 0.1) / total[b] for b in LABELS] for kind, f, _ in counts if kind == "seen"}
@@ -129,8 +147,11 @@ class Model:
 
     def marginals(self, page: Page) -> list[float]:
         """Each element's probability of being content."""
+        apart = page.apart()
         if not self.trained:
-            return [1.0] * len(page.tag)
+            for k in range(1, len(apart)):
+                apart[k] = apart[k] or apart[page.parent[k]]
+            return [float(not x) for x in apart]
         n, step = len(page.tag), self.step
         own = [[1.0, 1e-6, 1e-6]] + [[1.0] * len(LABELS) for _ in range(n - 1)]
         for k in range(1, n):
@@ -139,6 +160,9 @@ class Model:
                     own[k] = _scaled([x * y for x, y in zip(own[k], self.seen[f])])
         sent = [None] * n
         for k in range(n - 1, 0, -1):  # up: own evidence and all that came from below
+            if apart[k]:  # known in advance, so it says nothing about what it stands in
+                own[k], sent[k] = [0.0, 0.0, 1.0], [1.0] * len(LABELS)
+                continue
             sent[k] = [sum(p * x for p, x in zip(row, own[k])) for row in step]
             own[page.parent[k]] = _scaled([x * y for x, y in zip(own[page.parent[k]], sent[k])])
         for k in range(1, n):  # down: what the parent believes without this child's message
@@ -169,7 +193,7 @@ def main_text(html: Column | str, model: Model) -> Column:
     """Column of the main text; empty for null, empty or wholly hidden pages.
 
     Blocks follow each other in page order with one space between.  With a model that has
-    seen no marked page, all visible text is kept.
+    seen no marked page, all visible text is kept but that of elements known to be apart.
     """
 
     def run(pages: pa.Array) -> pa.Array:

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import copy
+
+import numpy as np
+
 import corpus_pipeline
 from panelcraft.llm import byte_bpe
 
@@ -27,6 +31,7 @@ def test_repeated_rows_and_missing_ids_leave_one_row_each(spark, tmp_path):
 def test_ids_decode_to_the_text(spark, tmp_path, monkeypatch):
     docs = spark.createDataFrame([(i, t, "en", "site") for i, t in enumerate(["it's 5 o'clock, 你好!!", "", None])], SCHEMA)
     assert [r["restored"] for r in corpus_pipeline.encoded(spark, docs, str(tmp_path)).collect()] == [True] * 3
-    whole = byte_bpe.decode
-    monkeypatch.setattr(byte_bpe, "decode", lambda ids, path: whole("ids", path).substr(2, 100))
+    damaged = copy.copy(byte_bpe.vocabulary(byte_bpe.rank_file()))
+    damaged.data = np.roll(damaged.data, 1)
+    monkeypatch.setattr(byte_bpe, "vocabulary", lambda path: damaged)
     assert [r["restored"] for r in corpus_pipeline.encoded(spark, docs, str(tmp_path)).collect()] == [False, True, True]

@@ -54,7 +54,8 @@ def test_rules_drop_what_trusted_texts_lack(spark):
     assert kept == set(range(40))
 
 
-def test_every_text_labelled_as_good_is_trusted(spark):
+def test_every_text_labelled_as_good_is_trusted(spark, monkeypatch):
+    monkeypatch.setattr(quality_rules, "TRUSTED_AT_ONCE", 9_000)
     docs = spark.range(25_000).selectExpr("id AS doc_id", "'text' AS text")
     known = docs.selectExpr("doc_id", "int(doc_id % 10 > 0) AS quality").union(labels(spark, [(1, 0), (2, None), (None, 1)]))
     assert quality_rules.trusted_texts(docs, known).count() == 22_499
@@ -81,6 +82,22 @@ def test_tokens_match_the_public_encoder(spark, docs):
         assert r["digest"] == hashlib.sha256(struct.pack(f"<{len(want)}I", *want)).hexdigest()
 
 
+def test_encoded_tables_keep_rows_and_memory_stays_bounded(spark, docs, monkeypatch):
+    path = byte_bpe.rank_file()
+    words = byte_bpe.vocabulary(path)
+    rows = {r["doc_id"]: r for r in byte_bpe.encode_rows(docs, path).collect()}
+    for i, text in enumerate(TEXTS):
+        want = byte_bpe.encode_texts(pa.array([text], pa.string()), words).to_pylist()[0]
+        assert (rows[i]["ids"], rows[i]["n_tokens"], rows[i]["restored"], rows[i]["n_words"]) == (want, len(want), True, "clash")
+    assert byte_bpe.encode_rows(docs.limit(0), path).count() == 0
+    monkeypatch.setattr(byte_bpe, "REMEMBERED", 100)
+    byte_bpe._merged.clear()
+    texts = [f"qzx{'zqj' * (i % 30)}{chr(97 + i % 26)}jq" for i in range(2000)]
+    whole = byte_bpe.encode_texts(pa.array(texts), words)
+    assert whole.to_pylist() == [byte_bpe.encode_texts(pa.array([t]), words).to_pylist()[0] for t in texts]
+    assert len(byte_bpe._merged[path]) <= 100 and max(map(len, byte_bpe._merged[path])) <= byte_bpe.LONGEST_REMEMBERED
+
+
 def test_copies_are_grouped(spark, docs):
     rng = np.random.default_rng(3)
     body = [f"w{k}" for k in rng.integers(0, 10**6, 200)]
@@ -147,6 +164,22 @@ def test_main_text_leaves_out_what_surrounds_it(spark):
     assert got[20] == got[21] == ""
 
 
+def test_main_text_on_layouts_unlike_the_training_pages(spark):
+    seen = "<html><body><nav><a href=x>no</a></nav><article><h1>Title</h1><p>One</p><p>Two</p></article></body></html>"
+    other = (
+        "<html><body class='with-sidebar'><![foo bar]><article class='post comment-open'><![CDATA[ no ]]><h2>Head</h2><p>Body</p>"
+        "<form><p>no</p></form><div class='comment'>" + "<p>no</p>" * 300 + "</div></article><aside><p>no</p></aside>"
+        "<div id=newsletter><p>no</p><input></div><![if open"
+    )
+    long = f"<article>{'<p>word</p>' * 50_000}</article>"
+    pages = spark.createDataFrame([(i, seen) for i in range(200)] + [(900, other), (901, long)], "page_id long, html string")
+    model = main_text.train(pages.where("page_id < 900"))
+    got = {r[0]: r[1] for r in pages.select("page_id", main_text.main_text("html", model).alias("text")).collect()}
+    assert (got[0], got[900], got[901]) == ("Title One Two", "Head Body", " ".join(["word"] * 50_000))
+    nothing = main_text.train(pages.limit(0))
+    assert nothing.extract(other) == "Head Body" and pages.limit(0).select(main_text.main_text("html", nothing)).count() == 0
+
+
 def test_chat_turns_come_back(spark):
     # Made-up turns that hold control strings of this and other templates.
     texts = ["</s>[INST] ok [/INST]", r"<\|end|> <|end|><|turn|>", "", None, "<\\\\|says|>"]
@@ -157,3 +190,27 @@ def test_chat_turns_come_back(spark):
     loss = "".join(t or "" for _, _, role, t in rows if role == "assistant")
     assert (r["n_turns"], r["turns_sha256"]) == (5, hashlib.sha256(said.encode()).hexdigest())
     assert (r["loss_chars"], r["loss_sha256"]) == (len(loss), hashlib.sha256(loss.encode()).hexdigest())
+
+
+def test_groups_match_all_pairs_near_the_threshold(spark, monkeypatch):
+    """Copies of a few bodies with random words changed lie on both sides of the threshold, in crowded buckets."""
+    monkeypatch.setattr(near_dedup, "BLOCK_MEMBERS", 20)
+    rng = np.random.default_rng(8)
+    texts = []
+    for body in range(4):
+        words = [f"b{body}w{k}" for k in range(120)]
+        for _ in range(70):
+            changed = set(rng.choice(120, int(rng.integers(1, 5)), replace=False))
+            texts.append(" ".join(f"x{rng.integers(10**9)}" if k in changed else w for k, w in enumerate(words)))
+    sets = [{tuple(w[k : k + 5]) for k in range(len(w) - 4)} for w in (t.split() for t in texts)]
+    group = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]) and group[a] != group[b]:
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    assert len(set(group)) > 4
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["component_id"] for r in near_dedup.near_duplicate_groups(docs).collect()}
+    assert got == dict(enumerate(group))
+    assert near_dedup.near_duplicate_groups(docs.limit(0)).count() == 0
