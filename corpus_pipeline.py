@@ -2,8 +2,9 @@
 
 The stages drop documents of poor quality, then those that break the quality rules, leave
 one document of each near-duplicate group, mix the sources to their weights and encode
-the texts.  Documents without an id get one from their text.  Every stage's result is a Parquet table that the next one reads, so a lost
-executor never costs more than the stage that runs.
+the texts.  Documents without an id get one from their text.  Every stage's result is a
+Parquet table that the next one reads, so a lost executor never costs more than the
+stage that runs.
 """
 
 from __future__ import annotations
@@ -51,10 +52,7 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document; ``restored`` says whether they decode to the text's own bytes."""
-    path = byte_bpe.rank_file()
-    text = F.coalesce("text", F.lit("")).cast("binary")
-    ids = docs.select("doc_id", "source", text.alias("_text"), byte_bpe.encode("text", path).alias("ids"))
-    return ids.select("doc_id", "source", "ids", F.size("ids").cast("long").alias("n_tokens"), (byte_bpe.decode("ids", path) == F.col("_text")).alias("restored"))
+    return byte_bpe.encode_rows(docs.select("doc_id", "source", "text"), byte_bpe.rank_file())
 
 
 STAGES = [
