@@ -29,8 +29,8 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 #: Bytes of text encoded at once.  Intermediate arrays take some 50 times as much.
 PIECE_BYTES = 256 << 10
 #: Merged pre-tokens that one Python process remembers, and the longest of them in bytes.  The
-#: store starts anew when it is full, so it takes some 30 MB.
-REMEMBERED, LONGEST_REMEMBERED = 200_000, 32
+#: store starts anew when it is full, so it takes some 60 MB.
+REMEMBERED, LONGEST_REMEMBERED = 400_000, 32
 _merged: dict[str, dict[bytes, bytes]] = {}
 
 
