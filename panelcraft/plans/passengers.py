@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcraft.operators import passengers as P
+from panelcraft.operators.components import connected_components
 
 NUMERIC = ["Pclass", "Age", "SibSp", "Parch", "Fare"]
 SUMMARY_ATTRIBUTES = ["Pclass", "Sex", "Embarked"]
@@ -48,6 +49,29 @@ def surname_group_band(spark: SparkSession, base_dir: str) -> DataFrame:
     return df.select(P.ID, "Surname", "FamilyGroup", "SurnameGroupLabel")
 
 
+def passenger_travel_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Who travelled together by ticket or by surname and cabin, and how the others of each group fared.
+
+    Each passenger is tied to the first one with the same ticket and to the first one with the same
+    surname and cabin; chains of such ties make a group.
+    """
+    everyone = P.with_surname_group(passenger_stack(spark, base_dir)).select(P.ID, "Ticket", "Surname", "Cabin", P.LABEL)
+
+    def ties(*keys: str) -> DataFrame:
+        known = everyone.dropna(subset=list(keys))
+        first = known.groupBy(*keys).agg(F.min(P.ID).alias("first"))
+        return known.join(first, list(keys)).where(F.col(P.ID) > F.col("first")).select(P.ID, "first")
+
+    groups = connected_components(ties("Ticket").union(ties("Surname", "Cabin"))).withColumnRenamed("node", P.ID)
+    placed = everyone.join(groups, P.ID, "left").withColumn("group_id", F.coalesce("component", P.ID))
+    totals = placed.groupBy("group_id").agg(
+        F.count("*").alias("group_size"), F.count_distinct("Ticket").alias("n_tickets"), F.sum(P.LABEL).alias("_saved"), F.count(P.LABEL).alias("_known")
+    )
+    own_known = F.col(P.LABEL).isNotNull().cast("int")
+    others = F.try_divide(F.col("_saved") - F.coalesce(P.LABEL, F.lit(0)), F.col("_known") - own_known)
+    return placed.join(totals, "group_id").select(P.ID, "group_id", "group_size", "n_tickets", others.cast("double").alias("others_rate"))
+
+
 def cabin_deck(spark: SparkSession, base_dir: str) -> DataFrame:
     """Deck letter of the cabin, 'U' when unknown."""
     return P.with_deck(passenger_stack(spark, base_dir)).select(P.ID, "Deck")

@@ -10,6 +10,7 @@ from panelcraft.functions.numeric import month_of_period
 from panelcraft.operators.dimensions import category_attributes, shop_attributes
 from panelcraft.operators.panel import ITEM, KEYS, PERIOD, SHOP
 from panelcraft.session import scratch_path
+from panelcraft.sources.csv_io import read_damaged_csv
 from panelcraft.sources.tables import SCHEMAS, read_table
 
 MAX_COUNT = 1000.0
@@ -106,6 +107,18 @@ def ingest_daily_sales(daily: DataFrame, products: DataFrame, out_dir: str) -> D
     return spark.read.parquet(f"{out_dir}/clean").select(*DAILY_COLUMNS, "item_category_id")
 
 
+def ingest_csv_feed(spark: SparkSession, paths: str | list[str], out_dir: str) -> DataFrame:
+    """Load daily sales from CSV files with damaged records; returns all records, damaged ones as text.
+
+    One pass writes intact rows to ``out_dir/records/state=clean`` and the others to
+    ``out_dir/records/state=quarantine``.
+    """
+    found = read_damaged_csv(spark, paths, SCHEMAS["daily_sales"])
+    state = F.when(F.col("damaged_record").isNull(), "clean").otherwise("quarantine")
+    found.withColumn("state", state).write.mode("overwrite").partitionBy("state").parquet(f"{out_dir}/records")
+    return spark.read.schema(found.schema).parquet(f"{out_dir}/records").select(*found.columns)
+
+
 def _sales_inputs(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, base_dir, "daily_sales"), read_table(spark, base_dir, "products")
 
