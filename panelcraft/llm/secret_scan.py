@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcraft.llm.tables import read
+from panelcraft.llm.tables import read, stored
 
 #: Kinds of spans, in the order in which those that start together are listed.
 KINDS = ["assign", "access", "hex", "guess"]
@@ -148,9 +148,21 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def common_words(texts: DataFrame, most: int = COMMON_WORDS) -> dict[str, int]:
-    """Rank of each of the ``most`` most frequent words of ASCII letters in all ``texts``; equal ones go by alphabet."""
+    """Rank of the most frequent words of ASCII letters in all ``texts``, at most ``most``.
+
+    Equally frequent words are all in or all out, and rank by alphabet.  The driver gets no
+    other words than these.
+    """
     counts = texts.select("text").mapInArrow(_counted, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return {r["word"]: k for k, r in enumerate(counts.orderBy(F.desc("n"), "word").limit(most).collect(), 1)}
+    counts = stored(counts, "word_counts")
+    least, words = None, 0
+    for r in counts.groupBy("n").agg(F.count("*").alias("words")).orderBy(F.desc("n")).limit(most).collect():
+        words += r["words"]
+        if words > most:
+            break
+        least = r["n"]
+    found = counts.where(F.col("n") >= least).collect() if least else []
+    return {r["word"]: k for k, r in enumerate(sorted(found, key=lambda r: (-r["n"], r["word"])), 1)}
 
 
 def secrets(text: Column | str, common: dict[str, int]) -> Column:
