@@ -3,7 +3,7 @@ age band, write the numbered report, and match it to another company list."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, IntegerType
 
@@ -14,6 +14,8 @@ from panelcraft.session import scratch_path
 from panelcraft.sources.csv_io import read_csv, write_csv
 from panelcraft.sources.tables import read_table
 
+#: Edits within which a name is suggested for another.
+MOST_EDITS = 2
 REPORT_COLUMNS = ["row_num", "company_id", "company_name", *[n for n, _, _ in AGE_BANDS]]
 REPORT_SCHEMA = StructType(
     [StructField("row_num", IntegerType()), StructField("company_id", LongType()),
@@ -97,6 +99,50 @@ def company_report_match(spark: SparkSession, base_dir: str) -> DataFrame:
     return match_report_by_name(age_report(spark, base_dir), entries, "listed_name")
 
 
+def shortened(name: Column, most: int = MOST_EDITS) -> Column:
+    """Hashes of ``name`` with up to ``most`` characters left out, in every way, itself included.
+
+    Two names that ``most`` edits turn into each other share one: leave out, in each, the
+    characters that were replaced or that the other lacks.
+    """
+    def without_one(text: Column) -> Column:
+        at = F.sequence(F.lit(1), F.greatest(F.char_length(text), F.lit(1)))
+        return F.transform(at, lambda i: F.concat(F.substring(text, F.lit(1), i - 1), F.substring(text, i + 1, F.char_length(text))))
+
+    found = forms = F.array(name)
+    for _ in range(most):
+        forms = F.array_distinct(F.flatten(F.transform(forms, without_one)))
+        found = F.concat(found, forms)
+    return F.array_distinct(F.transform(found, lambda text: F.xxhash64(text)))
+
+
+def suggest_names(wanted: DataFrame, known: DataFrame, most: int = MOST_EDITS) -> DataFrame:
+    """For each different ``name`` of ``wanted``, the nearest ``name`` of ``known`` within ``most`` edits.
+
+    An edit inserts, removes or replaces one character.  Returns name, distance, suggested_id and
+    suggested_name; ties go to the smallest ``id``, names without a near one have no row.  Only names with a shortened
+    form in common are compared, so common words such as legal forms bring no pairs together.  A name of n
+    characters has about n * n / 2 such forms, which suits names, not texts.
+    """
+    wanted = wanted.where("name IS NOT NULL").select("name").distinct().withColumn("form", F.explode(shortened(F.col("name"), most)))
+    known = known.where("name IS NOT NULL").groupBy(F.col("name").alias("suggested_name")).agg(F.min("id").alias("suggested_id"))
+    known = known.withColumn("form", F.explode(shortened(F.col("suggested_name"), most)))
+    distance = F.levenshtein("name", "suggested_name", most)
+    near = wanted.join(known, "form").withColumn("distance", distance).where("distance >= 0")
+    return near.groupBy("name").agg(F.min(F.struct("distance", "suggested_id", "suggested_name")).alias("_best")).select("name", "_best.*")
+
+
+def company_name_suggestions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Directory entries whose name no company bears exactly, each with the most similar company name, if one is near."""
+    companies = read_table(spark, base_dir, "companies").select("id", F.col("company_name").alias("name"))
+    entries = read_table(spark, base_dir, "company_directory").select("entry_id", "company_name")
+    unmatched = entries.join(companies, F.col("company_name") == F.col("name"), "left_anti")
+    near = suggest_names(unmatched.select(F.col("company_name").alias("name")), companies)
+    return unmatched.join(near, F.col("company_name") == F.col("name"), "left").select(
+        "entry_id", "company_name", "suggested_id", "suggested_name", "distance"
+    )
+
+
 # ---- DuckDB statements for the tests ---------------------------------
 
 BUILDING_YEAR_PARSE_SQL = """

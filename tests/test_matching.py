@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import random
+
 from panelcraft.operators.buildings import AGE_BANDS
 from panelcraft.operators.panel import load_sales_tables
 from panelcraft.operators.passengers import one_hot_long
-from panelcraft.plans.buildings import company_report_match, match_report_by_name
+from panelcraft.plans.buildings import company_name_suggestions, company_report_match, match_report_by_name, suggest_names
 from panelcraft.plans.forecast import content_key
 
 
@@ -40,6 +42,42 @@ def test_every_directory_entry_gets_its_counts(spark, tmp_path):
     ]
 
 
+def edits(a: str, b: str) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row = row, [i]
+        for j, y in enumerate(b, 1):
+            row.append(min(row[-1] + 1, last[j] + 1, last[j - 1] + (x != y)))
+    return row[-1]
+
+
+def nearest(name: str, known: list[tuple[int, str]]) -> tuple:
+    distance, i, other = min((edits(name, other), i, other) for i, other in known)
+    return (i, other, distance) if distance <= 2 else (None, None, None)
+
+
+def test_suggested_names_are_the_nearest_of_all(spark):
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choices("甲乙ab😀 ", k=rng.randint(0, 6)))
+    known = [(i, word()) for i in range(60)] + [(99, "甲乙"), (98, "甲乙")]
+    wanted = sorted({word() for _ in range(80)} | {"", "a", "甲乙丙", "bbbbbbbbbbbb"})
+    names = spark.createDataFrame([(x,) for x in [*wanted, *wanted[:5], None]], "name string")
+    got = suggest_names(names, spark.createDataFrame([*known, (7, None)], "id long, name string")).collect()
+    expected = {x: nearest(x, known) for x in wanted}
+    assert len(got) == len({r["name"] for r in got})
+    assert {r["name"]: (r["suggested_id"], r["suggested_name"], r["distance"]) for r in got} == {x: r for x, r in expected.items() if r[0] is not None}
+
+
+def test_entries_without_an_exact_match_get_suggestions(spark, data_root):
+    base = f"{data_root}/sf0.01"
+    companies = [(r["id"], r["company_name"]) for r in spark.read.parquet(f"{base}/companies.parquet").collect()]
+    names = {name for _, name in companies}
+    entries = [r for r in spark.read.parquet(f"{base}/company_directory.parquet").collect() if r["company_name"] not in names]
+    got = company_name_suggestions(spark, base).collect()
+    assert sorted(map(tuple, got), key=str) == sorted(((r["entry_id"], r["company_name"], *nearest(r["company_name"], companies)) for r in entries), key=str)
+    assert any(r["distance"] for r in got)
+
+
 def test_one_hot_covers_every_level_and_nulls(spark):
     df = spark.createDataFrame([(1, "a", None), (2, "b", "x"), (3, None, "x")], "PassengerId long, Sex string, Deck string")
     got = {(r["PassengerId"], r["feature"]): r["value"] for r in one_hot_long(df, ["Sex", "Deck"]).collect()}
