@@ -12,8 +12,10 @@ best-selling item does not create a hot partition: its raw-row volume is folded
 away by the map-side partial aggregation before the first shuffle.
 
 Low-cardinality group means (per period, per shop, per category, per city ...)
-are aggregated separately (tiny results, bounded by the fixed shop and category
-tables), size-checked and broadcast back, which keeps the item layout intact.
+come from the pre-aggregated sales alone: the grid's rows of a group are counted as
+active shops times sold items, so the panel is built once.  The results are tiny
+(bounded by the fixed shop and category tables), size-checked and broadcast back,
+which keeps the item layout intact.
 
 Lags are taken by period *value* with a RANGE frame, never by row position, and
 always through the pair's own earlier row.
@@ -269,9 +271,9 @@ class SalesPanel:
         """Attach the unlagged mean count per (period, group) as ``_m_<stem>``.
 
         Groups containing the item are evaluated as windows inside the item
-        partitioning.  All other groupings are computed together in a single
-        aggregation over the sums of the finest grouping, checkpointed,
-        size-checked once and broadcast back.  A NULL group value forms no group
+        partitioning.  All other groupings are computed together from the
+        totals of the finest grouping, checkpointed, size-checked once and
+        broadcast back; ``df`` must hold the rows of ``attached``.  A NULL group value forms no group
         and its rows get NULL.
         """
         window_cols: list[Column] = []
@@ -294,7 +296,7 @@ class SalesPanel:
             else:
                 small.append(stem)
         if small:
-            means = self._small_group_means(df, small)
+            means = self._small_group_means(small)
             for stem in small:
                 keys = list(GROUP_MEANS[stem])
                 part = means.where(F.col("_stem") == stem).select(
@@ -305,9 +307,30 @@ class SalesPanel:
             df = df.select("*", *window_cols)
         return df
 
-    def _small_group_means(self, df: DataFrame, stems: list[str]) -> DataFrame:
+    def group_totals(self) -> DataFrame:
+        """Sum and number of panel rows per period, category and shop, without building the panel.
+
+        Every shop active in a period meets every item sold in it, so a category has its sold
+        items as rows in each active shop.  Attributes of categories and shops are attached.
+        """
+        products = self.t.products.select(ITEM, "item_category_id")
+        key = [PERIOD, SHOP, "item_category_id"]
+        nothing, no_rows, one_row = F.lit(0.0).alias("_sum"), F.lit(0).cast("long").alias("_n"), F.lit(1).cast("long").alias("_n")
+        sold = self.totals.select(PERIOD, ITEM).distinct().join(products, ITEM, "left")
+        active = self.totals.select(PERIOD, SHOP).distinct()
+        grid = sold.groupBy(PERIOD, "item_category_id").agg(F.count(F.lit(1)).alias("_n")).join(active, PERIOD).select(*key, nothing, "_n")
+        sales = self.totals.select(*KEYS, clip(F.col("cnt_raw"), CLIP_LO, CLIP_HI).alias("_sum"), no_rows)
+        asked = self.t.requests.select(F.lit(self.horizon).cast("int").alias(PERIOD), SHOP, ITEM, nothing, one_row)
+        described = sales.unionByName(asked).join(products, ITEM, "left").select(*key, "_sum", "_n")
+        totals = grid.unionByName(described).groupBy(*key).agg(F.sum("_sum").alias("_sum"), F.sum("_n").alias("_n"))
+        categories, shops = category_attributes(self.t.categories), shop_attributes(self.t.shops)
+        return totals.join(F.broadcast(categories), "item_category_id", "left").join(F.broadcast(shops), SHOP, "left")
+
+    def _small_group_means(self, stems: list[str]) -> DataFrame:
         key_cols = sorted({k for stem in stems for k in GROUP_MEANS[stem]})
-        types = dict(df.select(*key_cols).dtypes)
+        # All groupings are sums over the finest one, so only its few rows are copied once per grouping.
+        finest = self.group_totals()
+        types = dict(finest.dtypes)
         entries = []
         for stem in stems:
             keys = GROUP_MEANS[stem]
@@ -315,8 +338,6 @@ class SalesPanel:
                 (F.col(k) if k in keys else F.lit(None).cast(types[k])).alias(f"_k_{k}") for k in key_cols
             ]
             entries.append(F.when(_all_present(keys), F.struct(*fields)))
-        # All groupings are sums over the finest one, so only its few rows are copied once per grouping.
-        finest = df.groupBy(PERIOD, *key_cols).agg(F.sum(TARGET).alias("_sum"), F.count(TARGET).alias("_n"))
         exploded = finest.select(PERIOD, "_sum", "_n", F.explode(F.array(*entries)).alias("_g")).where(F.col("_g").isNotNull())
         mean = F.try_divide(F.sum("_sum"), F.sum("_n"))
         means = exploded.groupBy(PERIOD, "_g").agg(mean.alias("_mean")).select(PERIOD, "_g.*", "_mean")
@@ -337,14 +358,16 @@ def _all_present(keys) -> Column:
 
 
 # ---- feature expressions (all evaluated over the item-partitioned panel) ----
+# A row forecast ``ahead`` months ahead sees the periods up to its own minus ``ahead``:
+# its lags count from the month after those.
 
-def target_lag_columns(lags=TARGET_LAGS) -> list[Column]:
-    return [lag_by_period(TARGET, k).alias(f"{TARGET}_lag_{k}") for k in lags]
+def target_lag_columns(lags=TARGET_LAGS, ahead: int = 1) -> list[Column]:
+    return [lag_by_period(TARGET, k + ahead - 1).alias(f"{TARGET}_lag_{k}") for k in lags]
 
 
-def group_mean_lag_columns(stems: list[str], lags=TARGET_LAGS) -> list[Column]:
+def group_mean_lag_columns(stems: list[str], lags=TARGET_LAGS, ahead: int = 1) -> list[Column]:
     return [
-        lag_by_period(f"_m_{stem}", k).alias(f"{stem}_avg_item_cnt_lag_{k}")
+        lag_by_period(f"_m_{stem}", k + ahead - 1).alias(f"{stem}_avg_item_cnt_lag_{k}")
         for stem in stems
         for k in lags
     ]
@@ -354,27 +377,27 @@ def _trend(lagged: list[Column], base: Column) -> Column:
     return first_non_null([relative_delta(x, base) for x in lagged], 0.0)
 
 
-def _baseline_rows(window: Window, past_only: bool) -> Window:
+def _baseline_rows(window: Window, past_only: bool, ahead: int = 1) -> Window:
     """The rows that a trend is measured against: all of the window, or those of earlier periods."""
     if past_only:
-        return window.rangeBetween(Window.unboundedPreceding, -1)
+        return window.rangeBetween(Window.unboundedPreceding, -ahead)
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def price_trend_column(lags=TREND_LAGS, past_only: bool = False) -> Column:
+def price_trend_column(lags=TREND_LAGS, past_only: bool = False, ahead: int = 1) -> Column:
     """Item's lagged monthly mean price against its mean price of all periods, or of earlier ones."""
     per_month = item_period()
-    all_time = _baseline_rows(item_window(), past_only)
+    all_time = _baseline_rows(item_window(), past_only, ahead)
     month_price = F.try_divide(F.sum("price_sum").over(per_month), F.sum("price_n").over(per_month))
     base = F.try_divide(F.sum("price_sum").over(all_time), F.sum("price_n").over(all_time))
-    return _trend([lag_by_period(month_price, k) for k in lags], base).alias("delta_price_lag")
+    return _trend([lag_by_period(month_price, k + ahead - 1) for k in lags], base).alias("delta_price_lag")
 
 
-def item_sales_trend_column(lags=TREND_LAGS, past_only: bool = False) -> Column:
+def item_sales_trend_column(lags=TREND_LAGS, past_only: bool = False, ahead: int = 1) -> Column:
     """Item's lagged mean monthly count against its mean count of all periods, or of earlier ones."""
     month_mean = F.avg(TARGET).over(item_period())
-    base = F.avg(TARGET).over(_baseline_rows(item_window(), past_only))
-    return _trend([lag_by_period(month_mean, k) for k in lags], base).alias("delta_cnt_month_lag")
+    base = F.avg(TARGET).over(_baseline_rows(item_window(), past_only, ahead))
+    return _trend([lag_by_period(month_mean, k + ahead - 1) for k in lags], base).alias("delta_cnt_month_lag")
 
 
 def past_only_item_sales_trend_column(horizon: int = HORIZON, lags=TREND_LAGS) -> Column:
@@ -386,25 +409,31 @@ def past_only_item_sales_trend_column(horizon: int = HORIZON, lags=TREND_LAGS) -
     return _trend([lag_by_period(month_mean, k) for k in lags], base).alias("delta_cnt_month_lag_past")
 
 
-def pair_sales_trend_column(lags=TREND_LAGS, past_only: bool = False) -> Column:
+def pair_sales_trend_column(lags=TREND_LAGS, past_only: bool = False, ahead: int = 1) -> Column:
     """Pair's own lagged count against the pair's mean count of all periods, or of earlier ones."""
-    base = F.avg(TARGET).over(_baseline_rows(pair_window(), past_only))
-    return _trend([lag_by_period(TARGET, k) for k in lags], base).alias("delta2_cnt_month_lag")
+    base = F.avg(TARGET).over(_baseline_rows(pair_window(), past_only, ahead))
+    return _trend([lag_by_period(TARGET, k + ahead - 1) for k in lags], base).alias("delta2_cnt_month_lag")
 
 
-def first_seen_columns() -> list[Column]:
-    pair_first = F.min(PERIOD).over(whole_pair())
-    item_first = F.min(PERIOD).over(whole_item())
+def first_seen_columns(ahead: int = 1) -> list[Column]:
+    pair_first, item_first = F.min(PERIOD).over(whole_pair()), F.min(PERIOD).over(whole_item())
+    if ahead > 1:
+        known = [F.min(PERIOD).over(w.rangeBetween(Window.unboundedPreceding, -ahead)) for w in (pair_window(), item_window())]
+        pair_first, item_first = (F.coalesce(first, PERIOD) for first in known)
     return [
         (F.col(PERIOD) - pair_first).cast("int").alias("item_shop_first_sale"),
         (F.col(PERIOD) - item_first).cast("int").alias("item_first_sale"),
     ]
 
 
-def periods_since_last_sale_column() -> Column:
+def periods_since_last_sale_column(ahead: int = 1) -> Column:
     """-1 up to the pair's first non-zero row; then the gap to the previous row."""
-    first_sale = F.min(F.when(F.col(TARGET) != 0, F.col(PERIOD))).over(whole_pair())
-    gap = F.col(PERIOD) - F.lag(PERIOD, 1).over(pair_window())
+    sale = F.min(F.when(F.col(TARGET) != 0, F.col(PERIOD)))
+    first_sale, previous = sale.over(whole_pair()), F.lag(PERIOD, 1).over(pair_window())
+    if ahead > 1:
+        known = pair_window().rangeBetween(Window.unboundedPreceding, -ahead)
+        first_sale, previous = sale.over(known), F.max(PERIOD).over(known)
+    gap = F.col(PERIOD) - previous
     return (
         F.when(first_sale.isNotNull() & (F.col(PERIOD) > first_sale), gap)
         .otherwise(F.lit(-1))

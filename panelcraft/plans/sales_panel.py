@@ -171,28 +171,29 @@ ALL_STEMS = list(GROUP_MEANS)
 
 
 def build_feature_panel(sp: SalesPanel, stems: list[str] | None = None,
-                        with_last_sale: bool = True, past_only: bool = False) -> DataFrame:
+                        with_last_sale: bool = True, past_only: bool = False, ahead: int = 1) -> DataFrame:
     """Full feature panel: target lags, lagged group means, three trends,
     first-seen, periods since last sale, calendar and dimension codes.
 
     With ``past_only`` the trends' baselines leave out the row's own period and later
-    ones, so that nothing in a row was unknown before its period.
+    ones, so that nothing in a row was unknown before its period.  With ``ahead`` above 1 as
+    well, nothing in it was unknown that many months before.
     """
     stems = ALL_STEMS if stems is None else stems
     df = sp.with_group_means(sp.attached, stems)
     cols = [
         *KEYS, "ID", TARGET, "item_category_id", "type_code", "subtype_code",
         "shop_city_code", "shop_type_code",
-        *target_lag_columns(),
-        *group_mean_lag_columns(stems),
-        price_trend_column(past_only=past_only),
-        item_sales_trend_column(past_only=past_only),
-        pair_sales_trend_column(past_only=past_only),
-        *first_seen_columns(),
+        *target_lag_columns(ahead=ahead),
+        *group_mean_lag_columns(stems, ahead=ahead),
+        price_trend_column(past_only=past_only, ahead=ahead),
+        item_sales_trend_column(past_only=past_only, ahead=ahead),
+        pair_sales_trend_column(past_only=past_only, ahead=ahead),
+        *first_seen_columns(ahead),
         *calendar_columns(),
     ]
     if with_last_sale:
-        cols.append(periods_since_last_sale_column())
+        cols.append(periods_since_last_sale_column(ahead))
     return df.select(*cols)
 
 

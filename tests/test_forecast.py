@@ -26,11 +26,11 @@ def panel_path(tmp_path_factory):
     return str(tmp_path_factory.mktemp("panels"))
 
 
-def other_last_month(spark, base, folder) -> str:
-    """The tables in ``base`` with other counts and prices in period 33, made up for these tests."""
+def other_last_month(spark, base, folder, since=33) -> str:
+    """The tables in ``base`` with other counts and prices from a period on, made up for these tests."""
     for name in ("products", "categories", "shops", "forecast_requests"):
         spark.read.parquet(f"{base}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
-    last = F.col(PERIOD) == 33
+    last = F.col(PERIOD) >= since
     daily = spark.read.parquet(f"{base}/daily_sales.parquet")
     daily = daily.withColumn("item_cnt_day", F.when(last, F.col("item_cnt_day") * 7 + 3).otherwise(F.col("item_cnt_day")))
     daily = daily.withColumn("item_price", F.when(last, 5.0).otherwise(F.col("item_price")))
@@ -51,6 +51,36 @@ def test_later_months_change_nothing_before_them(spark, base, panel_path, tmp_pa
     assert features[0].count() == features[1].count() > 0
 
 
+def test_features_known_two_months_before_ignore_the_month_between(spark, base, panel_path, tmp_path):
+    changed = other_last_month(spark, base, tmp_path, since=32)
+    features = []
+    for folder in (base, changed):
+        frame, names = forecast.training_frame(spark, folder, panel_path, ahead=2)
+        features.append(frame.where(F.col(PERIOD) <= 33).select(*names))
+    assert features[0].exceptAll(features[1]).count() == 0
+    assert features[0].count() == features[1].count() > 0
+    assert frame.where("ID is not null").select(PERIOD).distinct().collect() == [(35,)]
+
+
+def test_three_months_are_forecast_for_every_request(spark, base, panel_path, tmp_path):
+    got = forecast.three_month_sales_forecast(spark, base, str(tmp_path), dict(maxIter=8, maxDepth=4), panel_path).toPandas()
+    requests = spark.read.parquet(f"{base}/forecast_requests.parquet").toPandas()
+    assert len(got) == 3 * len(requests) and not got.duplicated(["ID", PERIOD]).any()
+    assert set(got[PERIOD]) == {34, 35, 36} and got[TARGET].between(0, 20).all()
+    dormant = {r[0] for r in forecast.dormant_items(spark, base).collect()}
+    assert (got.loc[got["item_id"].isin(dormant), TARGET] == 0).all()
+
+    counts = forecast.training_frame(spark, base, panel_path)[0].where("split <> 'score'").select(PERIOD, "shop_id", "item_id", TARGET).toPandas()
+    known = counts[counts[PERIOD] == 30].drop(columns=PERIOD).rename(columns={TARGET: "known"})
+    later = counts[counts[PERIOD] > 30].merge(known, "left", ["shop_id", "item_id"]).fillna({"known": 0.0})
+    replay = spark.read.parquet(f"{tmp_path}/replay_error").orderBy(PERIOD).toPandas()
+    expected = ((later["known"] - later[TARGET]) ** 2).groupby(later[PERIOD]).mean() ** 0.5
+    assert list(replay["naive_rmse"]) == pytest.approx(list(expected))
+    assert list(replay["n_rows"]) == list(later.groupby(PERIOD).size())
+    total = lambda error: (replay["n_rows"] * replay[error] ** 2).sum()
+    assert total("model_rmse") < total("naive_rmse")
+
+
 def test_forty_features_are_selected(spark, base, panel_path):
     ranked = forecast.forecast_feature_importance(spark, base, params=FEW_ROUNDS, panel_path=panel_path).toPandas()
     _, names = forecast.training_frame(spark, base, panel_path)
