@@ -3,7 +3,7 @@ shuffle count that does not grow with the number of lags."""
 
 from __future__ import annotations
 
-from panelcraft.operators.panel import KEYS, SalesPanel, load_sales_tables, target_lag_columns
+from panelcraft.operators.panel import KEYS, SalesPanel, load_sales_tables, price_trend_column, target_lag_columns
 from panelcraft.plans.sales_panel import build_feature_panel
 
 
@@ -28,3 +28,10 @@ def test_feature_panel_plan_is_jvm_only(spark, data_root):
     # no window re-partitions the panel.
     assert "hashpartitioning(shop_id" not in plan
     assert "hashpartitioning(date_block_num, item_id" not in plan
+
+
+def test_active_shops_need_no_rehash_of_the_totals(spark, data_root):
+    sp = SalesPanel(load_sales_tables(spark, f"{data_root}/sf0.001"))
+    plan = _plan(sp.panel.select(*KEYS, price_trend_column()))
+    # Dealt out by item: the sold items, the sales and the requests.
+    assert plan.count("REPARTITION_BY_NUM") == 3
