lagged_category_means: sum groups in one pass and leave prices out

Symptom: lagged_category_means shuffled 261 MB for 0.05 GB of input.
Evidence: the group sums dealt out all monthly totals by item three times and the sales among them once more for the join with the products; every total also carried price sums that no count job reads.
Fix: count each sold item at its first shop, so that one pass gives both the sums and the number of sold items, and store those few rows; jobs that only look at counts build their panel without prices.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2102 -> 1928 s, shuffle 2.52 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.21 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 427 -> 427 MB; at 6 GB of input CPU 9823 -> 8971 s, shuffle 16.13 -> 7.11 GB, spill 0.22 -> 0.21 GB, read 2.77 -> 1.25 GB, longest task 52 -> 49 s, peak JVM execution memory of a task 2127 -> 2127 MB; with hot keys, at 1 GB of input CPU 1946 -> 1707 s, shuffle 2.26 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.20 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 461 -> 461 MB.

@@ -51,6 +51,8 @@ HORIZON = 34
 TARGET_LAGS = (1, 2, 3, 6, 12)
 TREND_LAGS = (1, 2, 3, 4, 5, 6, 12)
 CLIP_LO, CLIP_HI = 0.0, 20.0
+# Sums of a pair's daily rows: value without sales, and type.
+MEASURES = {"cnt_raw": (0.0, "double"), "price_sum": (None, "double"), "price_n": (0, "long")}
 
 # Group-mean families: stem -> grouping columns besides the period.
 GROUP_MEANS: dict[str, tuple[str, ...]] = {
@@ -169,12 +171,15 @@ class SalesPanel:
         horizon: int = HORIZON,
         n_partitions: int | None = None,
         max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+        prices: bool = True,
     ) -> None:
+        """Without ``prices`` no shuffle carries the price columns; jobs that only look at counts need none."""
         self.t = tables
         self.spark = tables.daily.sparkSession
         self.horizon = horizon
         self.n = n_partitions or shuffle_partitions(self.spark)
         self.max_broadcast_rows = max_broadcast_rows
+        self.measures = list(MEASURES) if prices else ["cnt_raw"]
         self._totals: DataFrame | None = None
         self._active_shops: DataFrame | None = None
         self._panel: DataFrame | None = None
@@ -185,7 +190,7 @@ class SalesPanel:
     def stored_totals(self) -> DataFrame:
         """Pair-period totals, checkpointed: a lost executor re-reads them instead of rescanning the raw feed."""
         if self._totals is None:
-            self._totals = materialize(pair_period_totals(self.t.daily))
+            self._totals = materialize(pair_period_totals(self.t.daily).select(*KEYS, *self.measures))
         return self._totals
 
     @property
@@ -214,24 +219,19 @@ class SalesPanel:
         items_p = self.totals.select(PERIOD, ITEM).distinct()
         return expand_by_period(items_p, self.active_shops, self.n, self.max_broadcast_rows).select(*KEYS)
 
+    def _unsold(self) -> list[Column]:
+        """The measures of a pair without sales."""
+        return [F.lit(value).cast(kind).alias(name) for name, (value, kind) in MEASURES.items() if name in self.measures]
+
     def dense(self) -> DataFrame:
         """Grid rows with the clipped monthly count (0 when the pair did not sell).
 
         Zero rows for the whole grid are unioned with the real totals and summed
         per key; both inputs share the item partitioning, so no shuffle.
         """
-        zeros = self.grid().select(
-            *KEYS,
-            F.lit(0.0).alias("cnt_raw"),
-            F.lit(None).cast("double").alias("price_sum"),
-            F.lit(0).cast("long").alias("price_n"),
-        )
-        sales = self.totals.select(*KEYS, "cnt_raw", "price_sum", "price_n")
-        summed = zeros.unionByName(sales).groupBy(*KEYS).agg(
-            F.sum("cnt_raw").alias("cnt_raw"),
-            F.sum("price_sum").alias("price_sum"),
-            F.sum("price_n").alias("price_n"),
-        )
+        zeros = self.grid().select(*KEYS, *self._unsold())
+        sales = self.totals.select(*KEYS, *self.measures)
+        summed = zeros.unionByName(sales).groupBy(*KEYS).agg(*[F.sum(m).alias(m) for m in self.measures])
         return summed.withColumn(TARGET, clip(F.col("cnt_raw"), CLIP_LO, CLIP_HI))
 
     @property
@@ -242,12 +242,12 @@ class SalesPanel:
         it stays hash-partitioned by item, so every feature window runs without
         another shuffle.
 
-        Columns: keys, item_cnt_month, ID (NULL on history rows), cnt_raw,
-        price_sum, price_n.
+        Columns: keys, item_cnt_month, ID (NULL on history rows), cnt_raw and,
+        with prices, price_sum and price_n.
         """
         if self._panel is None:
             history = self.dense().select(
-                *KEYS, TARGET, F.lit(None).cast("long").alias("ID"), "cnt_raw", "price_sum", "price_n"
+                *KEYS, TARGET, F.lit(None).cast("long").alias("ID"), *self.measures
             )
             future = self.t.requests.repartition(self.n, ITEM).select(
                 F.lit(self.horizon).cast("int").alias(PERIOD),
@@ -255,9 +255,7 @@ class SalesPanel:
                 F.col(ITEM),
                 F.lit(0.0).alias(TARGET),
                 F.col("ID"),
-                F.lit(0.0).alias("cnt_raw"),
-                F.lit(None).cast("double").alias("price_sum"),
-                F.lit(0).cast("long").alias("price_n"),
+                *self._unsold(),
             )
             self._panel = history.unionByName(future)
         return self._panel
@@ -329,13 +327,22 @@ class SalesPanel:
         """
         products = self.t.products.select(ITEM, "item_category_id")
         key = [PERIOD, SHOP, "item_category_id"]
-        nothing, no_rows, one_row = F.lit(0.0).alias("_sum"), F.lit(0).cast("long").alias("_n"), F.lit(1).cast("long").alias("_n")
-        sold = self.totals.select(PERIOD, ITEM).distinct().join(products, ITEM, "left")
-        grid = sold.groupBy(PERIOD, "item_category_id").agg(F.count(F.lit(1)).alias("_n")).join(self.active_shops, PERIOD).select(*key, nothing, "_n")
-        sales = self.totals.select(*KEYS, clip(F.col("cnt_raw"), CLIP_LO, CLIP_HI).alias("_sum"), no_rows)
-        asked = self.t.requests.select(F.lit(self.horizon).cast("int").alias(PERIOD), SHOP, ITEM, nothing, one_row)
-        described = sales.unionByName(asked).join(products, ITEM, "left").select(*key, "_sum", "_n")
-        totals = grid.unionByName(described).groupBy(*key).agg(F.sum("_sum").alias("_sum"), F.sum("_n").alias("_n"))
+        nothing, none, one = F.lit(0.0).alias("_sum"), F.lit(0).cast("long"), F.lit(1).cast("long")
+        # An item counts once a period, at the first shop that sold it, so one pass over the sales
+        # gives their sums and the number of sold items.
+        first_shop = F.row_number().over(Window.partitionBy(ITEM, PERIOD).orderBy(SHOP)) == 1
+        sales = self.totals.select(
+            *KEYS, clip(F.col("cnt_raw"), CLIP_LO, CLIP_HI).alias("_sum"), none.alias("_n"), first_shop.cast("long").alias("_items")
+        )
+        asked = self.t.requests.select(
+            F.lit(self.horizon).cast("int").alias(PERIOD), SHOP, ITEM, nothing, one.alias("_n"), none.alias("_items")
+        )
+        described = sales.join(products, ITEM, "left").unionByName(asked.join(products, ITEM, "left"))
+        sums = described.groupBy(*key).agg(F.sum("_sum").alias("_sum"), F.sum("_n").alias("_n"), F.sum("_items").alias("_items"))
+        sums = materialize(sums)  # few rows, read twice below
+        sold = sums.groupBy(PERIOD, "item_category_id").agg(F.sum("_items").alias("_n")).where(F.col("_n") > 0)
+        grid = sold.join(self.active_shops, PERIOD).select(*key, nothing, "_n")
+        totals = grid.unionByName(sums.drop("_items")).groupBy(*key).agg(F.sum("_sum").alias("_sum"), F.sum("_n").alias("_n"))
         categories, shops = category_attributes(self.t.categories), shop_attributes(self.t.shops)
         return totals.join(F.broadcast(categories), "item_category_id", "left").join(F.broadcast(shops), SHOP, "left")
 

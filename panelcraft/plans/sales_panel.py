@@ -41,8 +41,8 @@ VALID_PERIOD = 33
 DORMANT_FIRST, DORMANT_LAST = 28, 33
 
 
-def _panel(spark: SparkSession, base_dir: str) -> SalesPanel:
-    return SalesPanel(load_sales_tables(spark, base_dir))
+def _panel(spark: SparkSession, base_dir: str, prices: bool = False) -> SalesPanel:
+    return SalesPanel(load_sales_tables(spark, base_dir), prices=prices)
 
 
 def period_grid(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -149,7 +149,7 @@ def lagged_shoptype_means(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def price_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     """Item's recent monthly mean price relative to its all-time mean price."""
-    return _panel(spark, base_dir).panel.select(*KEYS, price_trend_column())
+    return _panel(spark, base_dir, prices=True).panel.select(*KEYS, price_trend_column())
 
 
 def item_sales_trend(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -199,7 +199,7 @@ def build_feature_panel(sp: SalesPanel, stems: list[str] | None = None,
 
 def sales_feature_panel(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole month x shop x item feature panel, history and horizon."""
-    return build_feature_panel(_panel(spark, base_dir))
+    return build_feature_panel(_panel(spark, base_dir, prices=True))
 
 
 def forecast_naive_baseline(spark: SparkSession, base_dir: str) -> DataFrame:

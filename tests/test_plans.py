@@ -35,3 +35,10 @@ def test_active_shops_need_no_rehash_of_the_totals(spark, data_root):
     plan = _plan(sp.panel.select(*KEYS, price_trend_column()))
     # Dealt out by item: the sold items, the sales and the requests.
     assert plan.count("REPARTITION_BY_NUM") == 3
+
+
+def test_group_totals_move_the_sales_once(spark, data_root):
+    sp = SalesPanel(load_sales_tables(spark, f"{data_root}/sf0.001"), prices=False)
+    # The sums are stored after one pass by item; what follows works on these few rows.
+    assert "hashpartitioning(item_id" not in _plan(sp.group_totals())
+    assert sp.totals.columns == [*KEYS, "cnt_raw"]

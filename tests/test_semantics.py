@@ -74,6 +74,25 @@ def test_group_mean_lag_goes_through_the_pairs_row(spark):
     assert got[(1, 1, 1)] == 4.0
 
 
+def test_group_means_equal_those_of_the_panel(spark):
+    # Made up for the test: an item listed twice, one without a category, and missing keys.
+    rows = [(0, 1, 1, 4.0), (0, 2, 2, 3.0), (0, 2, 3, 30.0), (0, None, 2, 2.0), (0, 1, None, 5.0), (None, 1, 1, 6.0),
+            (1, 1, 1, -2.0), (1, 2, 99, 7.0), (1, 2, 4, None)]
+    tables = sales(spark, rows, requests=[(1, 1, 1), (2, 3, 5), (3, 2, 99)])
+    products = [(1, "a", 1), (1, "a", 1), (2, "b", 2), (3, "c", 1), (4, "d", 2), (5, "e", None)]
+    tables.products = spark.createDataFrame(products, "item_id bigint, item_name string, item_category_id int")
+    sp = SalesPanel(tables)
+    keys = {"date": [], "date_shop": ["shop_id"], "date_cat": ["item_category_id"], "date_cat_shop": ["item_category_id", "shop_id"]}
+    got = [r.asDict() for r in sp.with_group_means(sp.attached, list(keys)).collect()]
+    assert {r["date_block_num"] for r in got} == {None, 0, 1, 34}
+    for stem, names in keys.items():
+        group = lambda r: (r["date_block_num"], *(r[n] for n in names))
+        for r in got:
+            same = [x["item_cnt_month"] for x in got if group(x) == group(r)]
+            expected = None if None in group(r) else pytest.approx(sum(same) / len(same))
+            assert r[f"_m_{stem}"] == expected, (stem, r)
+
+
 def test_pair_trend(spark):
     sp = SalesPanel(sales(spark, [(0, 1, 1, 2.0), (1, 1, 1, 4.0), (2, 1, 1, 0.0), (0, 1, 2, 0.0), (1, 1, 2, 0.0)]))
     got = by_key(sp.panel.select(*KEYS, pair_sales_trend_column()), "delta2_cnt_month_lag")
