panel_deskew: measure and reshape the panel in one query

Symptom: panel_deskew shuffled 223 MB for 0.05 GB of input.
Evidence: it measured the skewness in one query and reshaped the columns in a second one, and each dealt out the same sales by item again.
Fix: join the skewness to the rows as one broadcast row, so that Spark shuffles the sales once and reads them for both uses.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2149 -> 1801 s, shuffle 2.44 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.20 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 370 -> 370 MB; at 6 GB of input CPU 10982 -> 9872 s, shuffle 14.33 -> 5.10 GB, spill 0.00 -> 0.00 GB, read 2.70 -> 1.16 GB, longest task 36 -> 32 s, peak JVM execution memory of a task 1749 -> 1749 MB; with hot keys, at 1 GB of input CPU 1878 -> 1673 s, shuffle 2.17 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.19 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 370 -> 370 MB.

@@ -43,13 +43,18 @@ def feature_skew_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def deskew(df: DataFrame, cols: list[str], limit: float = SKEW_LIMIT, lam: float = BOXCOX_LAMBDA) -> DataFrame:
-    """Box-Cox transform (of 1 + x) every column whose skewness exceeds ``limit``."""
-    skews = {r["feature"]: r["skewness"] for r in skewness_profile(df, cols).collect()}
-    out = df
-    for c in cols:
-        if skews.get(c) is not None and skews[c] > limit:
-            out = out.withColumn(c, boxcox1p(F.col(c), lam))
-    return out
+    """Box-Cox transform (of 1 + x) every column whose skewness exceeds ``limit``.
+
+    The skewness joins the rows as one broadcast row, so a single query measures and transforms
+    ``df`` and shuffles its sources once for both.
+    """
+    # A NaN compares as larger than any limit, but says nothing about the shape.
+    skewed = (F.col("skewness") > limit) & ~F.isnan("skewness")
+    flags = skewness_profile(df, cols).agg(
+        *[F.coalesce(F.bool_or((F.col("feature") == c) & skewed), F.lit(False)).alias(f"_skewed_{c}") for c in cols]
+    )
+    shaped = {c: F.when(F.col(f"_skewed_{c}"), boxcox1p(F.col(c), lam)).otherwise(F.col(c)) for c in cols}
+    return df.crossJoin(F.broadcast(flags)).withColumns(shaped).select(*df.columns)
 
 
 def panel_deskew(spark: SparkSession, base_dir: str) -> DataFrame:
